@@ -22,6 +22,7 @@ from stoplens.schema import (
     FALLBACK_VIOLATION,
     FORM_MAX_AGE,
     FORM_MIN_AGE,
+    LEDGER_COLUMNS,
     MATCH_KEYS,
 )
 
@@ -97,7 +98,7 @@ def _keyed(df: DataFrame) -> DataFrame:
 def match_history(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Ledger rows matching at least one request on the six keys, once each."""
     wanted = _keyed(requests).select(*MATCH_KEYS)
-    return _keyed(ledger).join(wanted, MATCH_KEYS, "left_semi")
+    return _keyed(ledger).join(wanted, MATCH_KEYS, "left_semi").select(*LEDGER_COLUMNS)
 
 
 def match_statistics(history: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stoplens.operators import (
     approx,
+    classifiers,
     cleaning,
     metrics,
     prediction,
@@ -324,3 +325,24 @@ def score_stop_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.predictor_backtest(ledger(spark, data_dir))
+
+
+# Learned predictors; each run saves its model and evaluation in a work folder.
+
+
+def outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifiers.outcome_classifier(
+        ledger(spark, data_dir), requests(spark, data_dir), work_dir(spark, "outcome_classifier")
+    )
+
+
+def violation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifiers.violation_classifier(
+        ledger(spark, data_dir), requests(spark, data_dir), work_dir(spark, "violation_classifier")
+    )
+
+
+def arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifiers.arrest_classifier(
+        ledger(spark, data_dir), requests(spark, data_dir), work_dir(spark, "arrest_classifier")
+    )
