@@ -28,6 +28,7 @@ from stoplens.schema import LEDGER_SCHEMA
 from stoplens.session import work_dir
 from stoplens.sources import fs
 from stoplens.sources.tables import VersionedTable, read_table
+from stoplens.streaming import incremental, intake, live
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,3 +347,54 @@ def arrest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.arrest_classifier(
         ledger(spark, data_dir), requests(spark, data_dir), work_dir(spark, "arrest_classifier")
     )
+
+
+# Streams: the folder's raw log (or requests) is read as a file stream and
+# processed to the end; each run uses a fresh checkpoint and output folder.
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.raw_stream(spark, fs.join(data_dir, "stop_log_raw*.parquet"))
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def incremental_stop_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "incremental_stop_log_load")
+    _run(incremental.start_incremental_load(
+        spark, _raw_stream(spark, data_dir), ledger(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return incremental.loaded_rows(spark, work)
+
+
+def streaming_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_key_metrics")
+    _run(live.start_key_metrics(spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return live.current_key_metrics(spark, work)
+
+
+def streaming_stops_by_day_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_stops_by_day_country")
+    _run(live.start_stops_by_day_country(spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return live.current_stops_by_day_country(spark, work)
+
+
+def streaming_top_drug_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_top_drug_vehicles")
+    _run(live.start_top_drug_vehicles(spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return live.current_top_drug_vehicles(spark, work)
+
+
+def streaming_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_request_scoring")
+    stream = intake.request_stream(spark, fs.join(data_dir, "stop_requests*.parquet"))
+    _run(live.start_request_scoring(
+        spark, stream, ledger(spark, data_dir), form_choices(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return live.scored_requests(spark, work)
+
+
+def streaming_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_late_drop")
+    _run(live.start_closed_day_counts(spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return live.closed_day_counts(spark, work)
