@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplens.functions import count_true
+from stoplens.session import checkpoint_root
 
 
 def vehicle_stop_profile(ledger: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def vehicle_stop_intervals(ledger: DataFrame, partitions: int | None = None) ->
     time, id), so a frequent plate spans several partitions, and windows run
     per (partition, vehicle). A small carry table, one row per partition at
     most, supplies each partition's first plate with the number of its stops
-    in earlier partitions and the date of its last one there.
+    in earlier partitions and the date of its last one there. The
+    range-partitioned stops are checkpointed to the shared checkpoint folder
+    so that both uses see the same partitions.
     """
     spark = ledger.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -52,7 +55,14 @@ def vehicle_stop_intervals(ledger: DataFrame, partitions: int | None = None) ->
     stops = ledger.where(
         F.col("vehicle_number").isNotNull() & F.col("stop_date").isNotNull()
     ).select("id", "vehicle_number", "stop_date", "stop_time")
-    ranged = stops.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Windows and carry table must agree on each row's partition, so the
+    # range-partitioned rows are checkpointed once and read by both.
+    checkpoint_root(spark)
+    ranged = (
+        stops.repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
     within = Window.partitionBy("_part", "vehicle_number").orderBy(*order[1:])
     local = ranged.select(
@@ -64,10 +74,9 @@ def vehicle_stop_intervals(ledger: DataFrame, partitions: int | None = None) ->
         F.lag("stop_date").over(within).alias("_prev"),
     )
 
-    # Runs of one vehicle in one partition; payload keeps the whole row so
-    # this branch reuses the range exchange of the main branch.
+    # Runs of one vehicle in one partition.
     runs = ranged.groupBy("_part", "vehicle_number").agg(
-        F.count(F.struct("id", "stop_date", "stop_time")).alias("_n"),
+        F.count(F.lit(1)).alias("_n"),
         F.max("stop_date").alias("_last"),
     )
     earlier = (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stoplens.operators.cleaning import rejects_of
-from stoplens.operators.sequence import load_order, number_in_order
+from stoplens.operators.sequence import load_order, numbered_in_order
 from stoplens.plans.ingest import REJECT_SCHEMA
 from stoplens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from stoplens.sources import fs
@@ -60,15 +60,13 @@ def start_incremental_load(spark: SparkSession, raw_lines: DataFrame, ledger: Da
         # micro-batch (and its deduplication state) twice.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = number_in_order(
-                batch.where(F.col("reject_column").isNull()).drop("reject_column"),
-                load_order(), start, id_col="id",
-            )
-            rows = rows.withColumn(
-                "id", F.when(F.col("id") < start + BATCH_STRIDE, F.col("id")).otherwise(
-                    F.raise_error(F.lit("a micro-batch exceeds 2**32 lines; lower maxFilesPerTrigger")))
-            ).select(*LEDGER_COLUMNS)
-            write_batch_once(spark, rows, ledger_root, batch_id)
+            loadable = batch.where(F.col("reject_column").isNull()).drop("reject_column")
+            with numbered_in_order(loadable, load_order(), start, id_col="id") as rows:
+                rows = rows.withColumn(
+                    "id", F.when(F.col("id") < start + BATCH_STRIDE, F.col("id")).otherwise(
+                        F.raise_error(F.lit("a micro-batch exceeds 2**32 lines; lower maxFilesPerTrigger")))
+                ).select(*LEDGER_COLUMNS)
+                write_batch_once(spark, rows, ledger_root, batch_id)
             write_batch_once(spark, rejects_of(batch), reject_root, batch_id)
         finally:
             batch.unpersist()
