@@ -97,8 +97,10 @@ VALIDATION_REMAINDER = 5
 
 
 def _label_pipeline(label: str, penalty: float) -> Pipeline:
+    # An outcome first seen among held-out rows gets an index no prediction
+    # can take, so it counts as a miss; requests carry no label at all.
     label_indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc",
-                                  handleInvalid="skip")
+                                  handleInvalid="keep")
     lr = LogisticRegression(family="multinomial", maxIter=50, regParam=penalty, tol=1e-6)
     return Pipeline(stages=[label_indexer, *_feature_stages(), lr])
 
