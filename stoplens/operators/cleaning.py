@@ -19,10 +19,15 @@ from stoplens.schema import DATA_COLUMNS, FLAG_COLUMNS, LENGTH_LIMITS, RAW_COLUM
 
 
 def read_raw_stop_log(raw: DataFrame) -> DataFrame:
-    """Raw lines with every CSV missing-value token in the text columns as null."""
+    """Raw lines with every CSV missing-value token in the text columns as null.
+
+    Text columns absent from the input (a file without the helper columns)
+    come out as null.
+    """
     return raw.select(
         *[
-            missing_to_null(c).alias(c) if c in RAW_TEXT_COLUMNS else F.col(c)
+            (missing_to_null(c) if c in raw.columns else F.lit(None).cast("string")).alias(c)
+            if c in RAW_TEXT_COLUMNS else F.col(c)
             for c in RAW_COLUMNS
         ]
     )

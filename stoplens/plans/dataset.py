@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplens.operators import (
+    adhoc,
     approx,
     classifiers,
     cleaning,
@@ -94,6 +95,11 @@ def arrest_flag_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.arrest_flag_vs_outcome(ledger(spark, data_dir))
 
 
+def adhoc_ledger_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example analyst query, run as SQL text over the folder's ledger."""
+    return adhoc.ledger_sql(spark, ledger(spark, data_dir), adhoc.SAMPLE_SQL)
+
+
 # The twenty insight reports.
 
 
