@@ -35,13 +35,15 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_time(c: Column | str) -> Column:
-    """H:m:s text (1-2 digits each, hour < 24) as zero-padded HH:mm:ss."""
+    """H:m:s text (1-2 digits each, hour < 24) as zero-padded HH:mm:ss.
+
+    The shape is checked first; the time parser then rejects out-of-range
+    fields, and formatting pads them. Parsing and formatting use the same
+    session time zone on the same day, so the text round-trips unchanged.
+    """
     c = _col(c)
-    parts = [F.regexp_extract(c, TIME_SHAPE, i).try_cast("int") for i in (1, 2, 3)]
-    h, m, s = parts
-    ok = c.rlike(TIME_SHAPE) & (h < 24) & (m < 60) & (s < 60)
-    padded = F.concat_ws(":", *[F.lpad(p.cast("string"), 2, "0") for p in parts])
-    return F.when(ok, padded)
+    parsed = F.try_to_timestamp(c, F.lit("H:m:s"))
+    return F.when(c.rlike(TIME_SHAPE), F.date_format(parsed, "HH:mm:ss"))
 
 
 def parse_age(c: Column | str) -> Column:

@@ -5,10 +5,15 @@ A request matches a past stop when the six keys in ``MATCH_KEYS`` are equal
 outcome, and independently the most frequent violation, among the matches,
 ties going to the lowest text; with no match the fixed fallbacks apply.
 
-The ledger side is aggregated per key combination first (count plus a mode
-per target, each holding a small value-to-count map), with map-side partial
+The ledger side is aggregated per key combination (count plus a mode per
+target, each holding a small value-to-count map), with map-side partial
 aggregation, so a plate that appears in a third of all stops becomes a few
 rows per task before it is shuffled. Requests then join that aggregate.
+
+When the requests carry few distinct key combinations (checked by counting
+them first), those keys are broadcast and filter the ledger during its scan,
+so only matching stops are aggregated; beyond ``BROADCAST_KEY_LIMIT`` the whole
+ledger is aggregated as above and joined by shuffle.
 """
 
 from __future__ import annotations
@@ -101,9 +106,24 @@ def match_history(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return _keyed(ledger).join(wanted, MATCH_KEYS, "left_semi").select(*LEDGER_COLUMNS)
 
 
-def match_statistics(history: DataFrame) -> DataFrame:
-    """Per key combination: matches, most common outcome and violation."""
-    return _keyed(history).groupBy(*MATCH_KEYS).agg(
+# Most distinct request key combinations that are broadcast to filter the
+# ledger scan (about 100 bytes each).
+BROADCAST_KEY_LIMIT = 200_000
+
+
+def match_statistics(history: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Per key combination: matches, most common outcome and violation.
+
+    With ``requests``, only key combinations some request carries are kept;
+    the request keys filter the history by broadcast when their number is
+    within ``BROADCAST_KEY_LIMIT``.
+    """
+    keyed = _keyed(history)
+    if requests is not None:
+        wanted = _keyed(requests).select(*MATCH_KEYS).distinct()
+        if wanted.count() <= BROADCAST_KEY_LIMIT:
+            keyed = keyed.join(F.broadcast(wanted), MATCH_KEYS, "left_semi")
+    return keyed.groupBy(*MATCH_KEYS).agg(
         F.count(F.lit(1)).alias("match_count"),
         F.mode("stop_outcome", True).alias("_mode_outcome"),
         F.mode("violation", True).alias("_mode_violation"),
@@ -123,7 +143,7 @@ def predict_from(requests: DataFrame, stats: DataFrame, id_col: str = "request_i
 
 def predict_stop(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request: match count and the two predictions."""
-    predicted = predict_from(requests, match_statistics(ledger))
+    predicted = predict_from(requests, match_statistics(ledger, requests))
     return predicted.select("request_id", "match_count", "predicted_outcome", "predicted_violation")
 
 
@@ -158,14 +178,14 @@ def summary_text(df: DataFrame) -> Column:
 
 def stop_summary(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request with its prediction summary text."""
-    predicted = predict_from(requests, match_statistics(ledger))
+    predicted = predict_from(requests, match_statistics(ledger, requests))
     return predicted.select("request_id", summary_text(predicted).alias("summary"))
 
 
 def score_requests(requests: DataFrame, ledger: DataFrame, form_choices: DataFrame) -> DataFrame:
     """Validation, predictions and summary for every request."""
     validated = validate_requests(requests, ledger, form_choices)
-    predicted = predict_from(validated, match_statistics(ledger))
+    predicted = predict_from(validated, match_statistics(ledger, requests))
     return predicted.select(
         "request_id",
         "is_valid",
@@ -190,7 +210,7 @@ def predictor_backtest(ledger: DataFrame, holdout_modulus: int = 10) -> DataFram
         F.col("stop_outcome").alias("_true_outcome"),
         F.col("violation").alias("_true_violation"),
     )
-    predicted = predict_from(held_out, match_statistics(history))
+    predicted = predict_from(held_out, match_statistics(history, held_out))
     n = F.count(F.lit(1))
     return predicted.agg(
         n.alias("held_out"),
