@@ -1,6 +1,6 @@
 -- Days between stop and file landing per cleaned country (late means over 14 days).
 WITH raw AS (
-  SELECT source_file, line_no, file_time,
+  SELECT source_file, line_no, timezone('UTC', file_time) AS file_time,
     CASE WHEN stop_date IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE stop_date END AS stop_date,
     CASE WHEN stop_time IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE stop_time END AS stop_time,
     CASE WHEN country_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE country_name END AS country_name,
@@ -37,7 +37,7 @@ clean AS (
   FROM raw
 ),
 lags AS (
-  SELECT country_name, CAST(CAST(timezone('UTC', file_time) AS DATE) - stop_date AS BIGINT) AS lag_days
+  SELECT country_name, CAST(CAST(file_time AS DATE) - stop_date AS BIGINT) AS lag_days
   FROM clean WHERE stop_date IS NOT NULL)
 SELECT country_name, count(*) AS lines, count(*) FILTER (WHERE lag_days > 14) AS late_lines,
        CAST(max(lag_days) AS INTEGER) AS max_lag_days, avg(lag_days) AS mean_lag_days
