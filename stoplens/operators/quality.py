@@ -8,6 +8,8 @@ task in the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,18 +54,21 @@ def spelling_variants(ledger: DataFrame) -> DataFrame:
 def duplicate_stops(ledger: DataFrame) -> DataFrame:
     """Sets of ledger rows equal in all 14 data columns (nulls equal).
 
-    ``ids`` lists every id of a set, so its length is the set's size; the
-    count and smallest id are computed by partial aggregation.
+    First a plain count and smallest id per stop (partial aggregation, fixed
+    size buffers); only the rows of sets with two or more copies are then
+    joined back (null-safe on all 14 columns) to list their ids, so the id
+    lists are built for the copies alone. ``ids`` holds every id of a set.
     """
-    return (
+    sets = (
         ledger.groupBy(*DATA_COLUMNS)
-        .agg(
-            F.min("id").alias("first_id"),
-            F.count(F.lit(1)).alias("copies"),
-            F.collect_list("id").alias("_ids"),
-        )
+        .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("first_id", "copies", F.array_sort("_ids").alias("ids"))
+    )
+    same_stop = reduce(lambda a, b: a & b, [ledger[c].eqNullSafe(sets[c]) for c in DATA_COLUMNS])
+    return (
+        ledger.join(sets, same_stop)
+        .groupBy("first_id", "copies")
+        .agg(F.array_sort(F.collect_list(ledger["id"])).alias("ids"))
         .orderBy("first_id")
     )
 

@@ -21,6 +21,7 @@ from stoplens.operators import (
     quality,
     reports,
     sequence,
+    steps,
     vehicles,
 )
 from stoplens.plans import ingest, maintenance, publish, scoring
@@ -67,6 +68,22 @@ def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.key_metrics(ledger(spark, data_dir))
 
 
+def total_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.total_stops(ledger(spark, data_dir))
+
+
+def total_arrests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.total_arrests(ledger(spark, data_dir))
+
+
+def total_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.total_warnings(ledger(spark, data_dir))
+
+
+def total_drug_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.total_drug_stops(ledger(spark, data_dir))
+
+
 def monthly_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_key_metrics(ledger(spark, data_dir))
 
