@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,19 +19,26 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def publish_insight_reports(spark: SparkSession, ledger: VersionedTable | DataFrame, out_root: str) -> DataFrame:
+def publish_insight_reports(spark: SparkSession, ledger: VersionedTable | DataFrame, out_root: str,
+                            parallel_jobs: int = 4) -> DataFrame:
     """Write each report to ``<out_root>/<report>`` and return a manifest.
 
     All reports read one committed ledger version (a fixed snapshot), each
     report is written as a new version of its own result table in its sorted
     row order (reports are aggregates, so one file each), and the manifest
-    gives each report's row count as read back from what was written.
+    gives each report's row count as read back from what was written. Up to
+    ``parallel_jobs`` reports run as concurrent Spark jobs, so the cluster
+    stays busy while small reports finish their last stages.
     """
     snapshot = ledger.read() if isinstance(ledger, VersionedTable) else ledger
-    manifest = []
-    for name, report in INSIGHT_REPORTS.items():
+
+    def publish(item: tuple[str, object]) -> tuple[str, int]:
+        name, report = item
         folder = write_result(spark, report(snapshot), fs.join(out_root, name), keep_order=True)
         rows = spark.read.parquet(folder).count()
         log.info("published %s: %d rows", name, rows)
-        manifest.append((name, rows))
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        manifest = list(pool.map(publish, INSIGHT_REPORTS.items()))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)

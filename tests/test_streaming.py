@@ -128,3 +128,32 @@ def test_request_scoring_stream_equals_batch(spark, scratch):
     streamed = sorted(map(tuple, live.scored_requests(spark, out).collect()))
     batch = sorted(map(tuple, score_requests(full, ledger, choices).collect()))
     assert streamed == batch and len(streamed) == 5
+
+
+def test_incremental_load_of_a_whole_raw_log_equals_batch_cleaning(spark, odd):
+    from pyspark.sql import functions as F
+
+    from stoplens.operators.cleaning import clean_stop_lines, with_reject_column
+    from stoplens.plans import dataset
+    from stoplens.schema import DATA_COLUMNS
+
+    streamed = dataset.incremental_stop_log_load(spark, odd)
+    raw = dataset.raw_log(spark, odd).dropDuplicates(["source_file", "line_no"])
+    batch = with_reject_column(clean_stop_lines(raw)).where(F.col("reject_column").isNull())
+    got = sorted(map(tuple, streamed.select(*DATA_COLUMNS).collect()), key=repr)
+    want = sorted(map(tuple, batch.select(*DATA_COLUMNS).collect()), key=repr)
+    assert got == want
+    ids = [r.id for r in streamed.select("id").collect()]
+    assert len(set(ids)) == len(ids)
+    assert min(ids) > dataset.ledger(spark, odd).agg(F.max("id")).first()[0]
+
+
+def test_publish_manifest_counts_each_report(spark, odd):
+    from stoplens.operators.reports import INSIGHT_REPORTS
+    from stoplens.plans import dataset
+
+    manifest = {r.report_name: r.row_count for r in dataset.publish_insight_reports(spark, odd).collect()}
+    ledger = dataset.ledger(spark, odd)
+    assert list(manifest) == list(INSIGHT_REPORTS)
+    for name in ("top_drug_vehicles", "gender_by_country", "violation_rate_ranks"):
+        assert manifest[name] == INSIGHT_REPORTS[name](ledger).count()
