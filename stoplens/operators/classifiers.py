@@ -3,9 +3,14 @@
 Unlike the lookup predictor, which needs an exact plate match, these models
 generalise from the fields a request carries: country, gender, age, race,
 both flags, duration and hour of day. They are Spark ML pipelines (string
-indexing, one-hot encoding, logistic regression), trained with distributed
-gradient steps over the ledger's training rows, so training scales with the
-cluster and nothing is collected to the driver but model coefficients.
+indexing, one-hot encoding, logistic regression).
+
+Every feature is categorical, so the training rows are first aggregated into
+one row per distinct (features, label) with its number of stops as a weight,
+in one partial-aggregated pass over the ledger. Weighted logistic regression
+on those rows has exactly the optimum of the fit on every stop, while each
+optimiser iteration touches only the distinct combinations, whose number is
+bounded by the features' categories rather than by the ledger's size.
 
 Stops whose id is divisible by 10 are held out for evaluation; every run
 saves the fitted pipeline and a one-row evaluation next to it.
@@ -77,10 +82,24 @@ class TrainedModel:
     evaluation: DataFrame
 
 
-def _split(ledger: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    held = F.col("id") % HOLDOUT_MODULUS == 0
-    labelled = features(ledger.where(F.col(label).isNotNull()))
-    return labelled.where(~held), labelled.where(held)
+FEATURE_COLUMNS = CATEGORICAL + NUMERIC
+
+
+def weighted_rows(rows: DataFrame, label: str) -> DataFrame:
+    """One row per distinct (features, label) with its number of stops."""
+    return features(rows).groupBy(*FEATURE_COLUMNS, label).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def _labelled(ledger: DataFrame, label: str) -> DataFrame:
+    return ledger.where(F.col(label).isNotNull())
+
+
+def _held() -> Column:
+    return F.col("id") % HOLDOUT_MODULUS == 0
+
+
+def _in_validation() -> Column:
+    return F.col("id") % HOLDOUT_MODULUS == VALIDATION_REMAINDER
 
 
 def _save(model: PipelineModel, model_root: str, evaluation: DataFrame) -> str:
@@ -90,27 +109,30 @@ def _save(model: PipelineModel, model_root: str, evaluation: DataFrame) -> str:
     return path
 
 
-# Penalties tried for the multinomial model. The largest one shrinks every
-# coefficient to zero, leaving the class priors: the most-common-label model.
-LABEL_PENALTIES = [0.01, 1e4]
+# Penalties tried for the multinomial model. The larger one shrinks every
+# coefficient towards zero, leaving (almost) the class priors: a model that
+# predicts the most common label everywhere. Far larger penalties make the
+# optimiser's line search fail without changing the predictions.
+LABEL_PENALTIES = [0.01, 10.0]
 VALIDATION_REMAINDER = 5
 
 
 def _label_pipeline(label: str, penalty: float) -> Pipeline:
     # An outcome first seen among held-out rows gets an index no prediction
     # can take, so it counts as a miss; requests carry no label at all.
-    label_indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc",
+    label_indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc",
                                   handleInvalid="keep")
-    lr = LogisticRegression(family="multinomial", maxIter=50, regParam=penalty, tol=1e-6)
+    lr = LogisticRegression(family="multinomial", maxIter=50, regParam=penalty, tol=1e-6, weightCol="weight")
     return Pipeline(stages=[label_indexer, *_feature_stages(), lr])
 
 
-def _accuracy(model: PipelineModel, rows: DataFrame) -> tuple[float, int]:
-    scored = model.transform(rows)
+def _weighted_accuracy(scored: DataFrame, predicted: Column, truth: Column) -> tuple[float, float]:
     row = scored.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")), F.count(F.lit(1))
+        F.sum(F.when(predicted == truth, F.col("weight")).otherwise(0.0)).alias("hits"),
+        F.sum("weight").alias("n"),
     ).first()
-    return (row[0] or 0.0), row[1]
+    n = row["n"] or 0.0
+    return ((row["hits"] or 0.0) / n if n else 0.0), n
 
 
 def train_label_classifier(ledger: DataFrame, label: str, model_root: str) -> TrainedModel:
@@ -120,42 +142,44 @@ def train_label_classifier(ledger: DataFrame, label: str, model_root: str) -> Tr
     ending in 5): a lightly penalised model competes with the prior-only
     model, which always predicts the most common label; the lighter penalty
     wins only by more than one standard error of the validation accuracy.
-    The winner is refitted on all training rows. The evaluation gives held-out accuracy
-    next to the accuracy of always predicting the most common training label,
-    and that label's training share.
+    The winner is refitted on all training rows. The evaluation gives
+    held-out accuracy next to the accuracy of always predicting the most
+    common training label, and that label's training share.
     """
-    train, held_out = _split(ledger, label)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = _labelled(ledger, label)
+    train_stops = labelled.where(~_held())
+    train = weighted_rows(train_stops, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        in_validation = F.col("id") % HOLDOUT_MODULUS == VALIDATION_REMAINDER
-        fit_rows, validation = train.where(~in_validation), train.where(in_validation)
-        (rich, n), (prior, _) = [
-            _accuracy(_label_pipeline(label, p).fit(fit_rows), validation) for p in LABEL_PENALTIES
-        ]
+        fit_rows = weighted_rows(train_stops.where(~_in_validation()), label)
+        validation = weighted_rows(train_stops.where(_in_validation()), label)
+        scores = []
+        for penalty in LABEL_PENALTIES:
+            scored = _label_pipeline(label, penalty).fit(fit_rows).transform(validation)
+            scores.append(_weighted_accuracy(scored, F.col("prediction"), F.col("label")))
+        (rich, n), (prior, _) = scores
         # One-standard-error rule: keep the richer model only if it is
         # clearly better than always predicting the most common label.
-        margin = math.sqrt(max(prior * (1 - prior), 1e-12) / max(n, 1))
+        margin = math.sqrt(max(prior * (1 - prior), 1e-12) / max(n, 1.0))
         penalty = LABEL_PENALTIES[0] if rich - prior > margin else LABEL_PENALTIES[-1]
         model = _label_pipeline(label, penalty).fit(train)
-        counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.orderBy(F.desc("_n"), F.asc(label)).first()
-        train_rows = counts.agg(F.sum("_n")).first()[0]
+        totals = train.groupBy(label).agg(F.sum("weight").alias("_n"))
+        top = totals.orderBy(F.desc("_n"), F.asc(label)).first()
+        train_rows = totals.agg(F.sum("_n")).first()[0]
     finally:
         train.unpersist()
     labels = model.stages[0].labels
+    held_out = weighted_rows(labelled.where(_held()), label)
     decoded = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels).transform(
         model.transform(held_out)
     )
-    evaluation = decoded.agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.avg((F.col("_predicted") == F.col(label)).cast("double")).alias("accuracy"),
-        F.avg((F.col(label) == F.lit(top[label])).cast("double")).alias("baseline_accuracy"),
-    ).select(
-        "*",
-        F.lit(top[label]).alias("majority_label"),
-        F.lit(top["_n"] / train_rows).alias("majority_train_share"),
-        F.lit(train_rows).cast("long").alias("train_rows"),
-        F.lit(penalty).alias("penalty"),
+    accuracy, held_rows = _weighted_accuracy(decoded, F.col("_predicted"), F.col(label))
+    baseline, _ = _weighted_accuracy(decoded, F.lit(top[label]), F.col(label))
+    spark = ledger.sparkSession
+    evaluation = spark.createDataFrame(
+        [(int(held_rows), float(accuracy), float(baseline), top[label], float(top["_n"] / train_rows),
+          int(train_rows), float(penalty))],
+        "held_out long, accuracy double, baseline_accuracy double, majority_label string, "
+        "majority_train_share double, train_rows long, penalty double",
     )
     path = _save(model, model_root, evaluation)
     log.info("saved %s classifier to %s", label, path)
@@ -180,24 +204,37 @@ def train_arrest_classifier(ledger: DataFrame, model_root: str) -> TrainedModel:
     The evaluation gives the mean log loss next to that of predicting the
     training arrest rate for every stop.
     """
-    train, held_out = _split(ledger, "is_arrested")
-    train = train.withColumn("label", F.col("is_arrested").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = _labelled(ledger, "is_arrested")
+
+    def as_label(rows: DataFrame) -> DataFrame:
+        return weighted_rows(rows, "is_arrested").withColumn("label", F.col("is_arrested").cast("double"))
+
+    train = as_label(labelled.where(~_held())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lr = LogisticRegression(family="binomial", maxIter=100, regParam=0.001, tol=1e-6)
+        lr = LogisticRegression(family="binomial", maxIter=100, regParam=0.001, tol=1e-6, weightCol="weight")
         model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
-        base = train.agg(F.avg("label").alias("rate"), F.count(F.lit(1)).alias("rows")).first()
+        base = train.agg(
+            (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("rate"),
+            F.sum("weight").alias("rows"),
+        ).first()
     finally:
         train.unpersist()
     eps = 1e-15
-    scored = model.transform(held_out.withColumn("label", F.col("is_arrested").cast("double")))
+    scored = model.transform(as_label(labelled.where(_held())))
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(eps)), F.lit(1 - eps))
-    rate = min(max(base["rate"], eps), 1 - eps)
-    y = F.col("label")
-    evaluation = scored.agg(
-        F.count(F.lit(1)).alias("held_out"),
-        F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"),
-        F.avg(-(y * F.log(F.lit(rate)) + (1 - y) * F.log(F.lit(1 - rate)))).alias("baseline_log_loss"),
-    ).select("*", F.lit(base["rate"]).alias("train_arrest_rate"), F.lit(base["rows"]).cast("long").alias("train_rows"))
+    rate = min(max(base["rate"] or 0.0, eps), 1 - eps)
+    y, w = F.col("label"), F.col("weight")
+    row = scored.agg(
+        F.sum(w).alias("n"),
+        F.sum(-w * (y * F.log(p) + (1 - y) * F.log(1 - p))).alias("loss"),
+        F.sum(-w * (y * F.log(F.lit(rate)) + (1 - y) * F.log(F.lit(1 - rate)))).alias("base_loss"),
+    ).first()
+    n = row["n"] or 0.0
+    evaluation = ledger.sparkSession.createDataFrame(
+        [(int(n), (row["loss"] / n) if n else None, (row["base_loss"] / n) if n else None,
+          float(base["rate"] or 0.0), int(base["rows"] or 0))],
+        "held_out long, log_loss double, baseline_log_loss double, train_arrest_rate double, train_rows long",
+    )
     path = _save(model, model_root, evaluation)
     log.info("saved arrest classifier to %s", path)
     return TrainedModel(model, path, evaluation)
