@@ -57,7 +57,8 @@ def parse_flag(c: Column | str, missing_as: bool = True) -> Column:
 
     Recognised words map to true or false; any other number is true unless it
     is zero. Anything else, missing values included, becomes ``missing_as``,
-    which defaults to true as the original loader did with ``bool(NaN)``.
+    which defaults to true: the ledger's historical loading rule, kept so
+    that newly loaded rows count the same way as the rows already stored.
     """
     v = F.lower(F.trim(_col(c)))
     num = v.try_cast("double")

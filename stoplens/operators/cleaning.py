@@ -63,7 +63,7 @@ def clean_stop_lines(raw: DataFrame, keep: tuple[str, ...] = ("source_file", "li
     Dates must be real year-month-day dates, times H:m:s within a day, ages
     numbers (rounded half away from zero); flags read words and numbers, and a
     missing or unreadable flag becomes ``missing_flag_as`` (true by default,
-    as the original loader did). A missing search type becomes 'None'. The
+    the ledger's historical loading rule). A missing search type becomes 'None'. The
     helper columns driver_age_raw, violation_raw and notes are dropped.
     """
     return read_raw_stop_log(raw).select(*[F.col(k) for k in keep], *cleaned_columns(missing_flag_as))

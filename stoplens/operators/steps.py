@@ -1,7 +1,6 @@
 """The cleaning and loading steps one at a time, for building custom jobs.
 
-Each step is a DataFrame-to-DataFrame function mirroring one step of the
-original notebook load: drop empty columns, drop the raw helper columns, fill
+Each step is a DataFrame-to-DataFrame function for one step of a load: drop empty columns, drop the raw helper columns, fill
 the search type, parse dates and times, coerce flags, and conform to the
 ledger schema. They expect raw lines whose missing-value tokens are already
 null (``read_raw_stop_log``), as a CSV reader delivers them.
