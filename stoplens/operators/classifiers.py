@@ -102,11 +102,20 @@ def _in_validation() -> Column:
     return F.col("id") % HOLDOUT_MODULUS == VALIDATION_REMAINDER
 
 
-def _save(model: PipelineModel, model_root: str, evaluation: DataFrame) -> str:
+def _saved(model: PipelineModel, model_root: str) -> tuple[PipelineModel, str]:
+    """Save a fitted pipeline and return it as loaded back from storage.
+
+    The stored copy carries no training summary (which holds the session),
+    so it is what gets shipped to tasks for scoring; it is also the model
+    later runs reuse.
+    """
     path = fs.join(model_root, "model")
     model.write().save(path)
+    return PipelineModel.load(path), path
+
+
+def _save_evaluation(evaluation: DataFrame, model_root: str) -> None:
     evaluation.coalesce(1).write.mode("errorifexists").parquet(fs.join(model_root, "evaluation"))
-    return path
 
 
 # Penalties tried for the multinomial model. The larger one shrinks every
@@ -153,15 +162,17 @@ def train_label_classifier(ledger: DataFrame, label: str, model_root: str) -> Tr
         fit_rows = weighted_rows(train_stops.where(~_in_validation()), label)
         validation = weighted_rows(train_stops.where(_in_validation()), label)
         scores = []
-        for penalty in LABEL_PENALTIES:
-            scored = _label_pipeline(label, penalty).fit(fit_rows).transform(validation)
+        for i, penalty in enumerate(LABEL_PENALTIES):
+            fitted = _label_pipeline(label, penalty).fit(fit_rows)
+            candidate, _ = _saved(fitted, fs.join(model_root, f"candidate-{i}"))
+            scored = candidate.transform(validation)
             scores.append(_weighted_accuracy(scored, F.col("prediction"), F.col("label")))
         (rich, n), (prior, _) = scores
         # One-standard-error rule: keep the richer model only if it is
         # clearly better than always predicting the most common label.
         margin = math.sqrt(max(prior * (1 - prior), 1e-12) / max(n, 1.0))
         penalty = LABEL_PENALTIES[0] if rich - prior > margin else LABEL_PENALTIES[-1]
-        model = _label_pipeline(label, penalty).fit(train)
+        model, path = _saved(_label_pipeline(label, penalty).fit(train), model_root)
         totals = train.groupBy(label).agg(F.sum("weight").alias("_n"))
         top = totals.orderBy(F.desc("_n"), F.asc(label)).first()
         train_rows = totals.agg(F.sum("_n")).first()[0]
@@ -181,7 +192,7 @@ def train_label_classifier(ledger: DataFrame, label: str, model_root: str) -> Tr
         "held_out long, accuracy double, baseline_accuracy double, majority_label string, "
         "majority_train_share double, train_rows long, penalty double",
     )
-    path = _save(model, model_root, evaluation)
+    _save_evaluation(evaluation, model_root)
     log.info("saved %s classifier to %s", label, path)
     return TrainedModel(model, path, evaluation)
 
@@ -212,7 +223,7 @@ def train_arrest_classifier(ledger: DataFrame, model_root: str) -> TrainedModel:
     train = as_label(labelled.where(~_held())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lr = LogisticRegression(family="binomial", maxIter=100, regParam=0.001, tol=1e-6, weightCol="weight")
-        model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)
+        model, path = _saved(Pipeline(stages=[*_feature_stages(), lr]).fit(train), model_root)
         base = train.agg(
             (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("rate"),
             F.sum("weight").alias("rows"),
@@ -235,7 +246,7 @@ def train_arrest_classifier(ledger: DataFrame, model_root: str) -> TrainedModel:
           float(base["rate"] or 0.0), int(base["rows"] or 0))],
         "held_out long, log_loss double, baseline_log_loss double, train_arrest_rate double, train_rows long",
     )
-    path = _save(model, model_root, evaluation)
+    _save_evaluation(evaluation, model_root)
     log.info("saved arrest classifier to %s", path)
     return TrainedModel(model, path, evaluation)
 

@@ -67,3 +67,14 @@ def test_arrest_model_beats_constant_rate(spark, ledger, scratch):
     assert ev.log_loss < ev.baseline_log_loss
     probs = classifiers.predict_arrest(trained.model, boundary_requests(spark)).collect()
     assert len(probs) == 5 and all(0.0 <= r.arrest_probability <= 1.0 for r in probs)
+
+
+def test_models_score_after_an_observed_job_in_the_session(spark, ledger, scratch):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observed = Observation("rows")
+    spark.range(5).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get["n"] == 5
+    probs = classifiers.arrest_classifier(ledger, boundary_requests(spark), scratch).collect()
+    assert len(probs) == 5
