@@ -28,3 +28,10 @@ def ledger_sql(spark: SparkSession, ledger: DataFrame, sql_text: str) -> DataFra
     ledger.createOrReplaceTempView("stop_ledger")
     ledger.createOrReplaceTempView("traffic_stops")
     return spark.sql(sql_text)
+
+
+def sql_query(spark: SparkSession, sql_text: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Run Spark SQL text; with ``ledger`` it is first registered by name."""
+    if ledger is not None:
+        return ledger_sql(spark, ledger, sql_text)
+    return spark.sql(sql_text)

@@ -91,3 +91,30 @@ def raw_parse_quality(raw: DataFrame) -> DataFrame:
         .select("column_name", *[F.col(c).cast("long") for c in ("missing", "unreadable", "parsed")])
     )
 
+
+
+def preview_rows(df: DataFrame, n: int = 5, order_by: str | list[str] = "id") -> DataFrame:
+    """The first ``n`` rows of any table in the given order (a top-n sort)."""
+    keys = [order_by] if isinstance(order_by, str) else order_by
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
+
+
+def schema_profile(df: DataFrame) -> DataFrame:
+    """Per column of any table: position, type, present values and row count.
+
+    One aggregate pass counts every column; the result row is reshaped with
+    ``stack``.
+    """
+    cols = df.columns
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_c{i}") for i, c in enumerate(cols)])
+    types = dict(df.dtypes)
+    rows = ", ".join(
+        f"{i + 1}, '{c}', '{types[c]}', `_c{i}`" for i, c in enumerate(cols)
+    )
+    return counts.selectExpr(
+        f"stack({len(cols)}, {rows}) as (position, column_name, data_type, non_null_count)",
+        "_rows as row_count",
+    ).select(
+        F.col("position").cast("int"), "column_name", "data_type",
+        F.col("non_null_count").cast("long"), F.col("row_count").cast("long"),
+    ).orderBy("position")

@@ -107,3 +107,20 @@ def read_result(spark: SparkSession, root: str) -> DataFrame:
     """The current version of a result table written by ``write_result``."""
     table = VersionedTable(spark, root, T.StructType([]))
     return spark.read.parquet(table.current_path())
+
+
+def table_create(spark: SparkSession, root: str, schema: T.StructType) -> VersionedTable:
+    """The table at ``root``, created empty with ``schema`` if it has no version."""
+    table = VersionedTable(spark, root, schema)
+    table.create_if_missing()
+    return table
+
+
+def table_append(df: DataFrame, table: VersionedTable) -> None:
+    """Append ``df`` to ``table`` in one job commit (no deduplication)."""
+    table.append(df)
+
+
+def table_scan(table: VersionedTable) -> DataFrame:
+    """Every row and column of the table's committed content."""
+    return table.read()

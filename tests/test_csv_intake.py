@@ -61,3 +61,47 @@ def test_adhoc_sql_over_the_ledger(spark, odd):
     assert got == ledger.count()
     sample = adhoc.ledger_sql(spark, ledger, adhoc.SAMPLE_SQL).collect()
     assert len(sample) == 5 and sample[0].arrest_rate >= sample[-1].arrest_rate
+
+
+def test_csv_files_load_into_the_ledger_and_a_second_load_continues_ids(spark, scratch):
+    from stoplens.plans.ingest import ingest_pipeline
+    from stoplens.sources.tables import VersionedTable, table_scan
+    from stoplens.schema import LEDGER_SCHEMA
+
+    intake = os.path.join(scratch, "intake")
+    os.makedirs(intake)
+    # Invented lines; the third has an impossible date and a missing flag.
+    header = ["stop_date", "stop_time", "country_name", "driver_gender", "driver_age_raw", "driver_age",
+              "driver_race", "violation_raw", "violation", "search_conducted", "search_type", "stop_outcome",
+              "is_arrested", "stop_duration", "drugs_related_stop", "vehicle_number"]
+    rows = [
+        ["2020-01-05", "09:05:00", "Canada", "M", "27", "27", "White", "fast", "Speeding", "TRUE", "Frisk",
+         "Arrest", "TRUE", "0-15 Min", "FALSE", "V1"],
+        ["2020-1-5", "0:05:00", "USA", "F", "31", "31.0", "Black", "belt", "Seatbelt", "False", "", "Warning",
+         "False", "16-30 Min", "False", "V2"],
+        ["2020-02-30", "24:00:00", "India", "M", "", "NA", "Asian", "drunk", "DUI", "true", 'Boot, "full"',
+         "Ticket", "", "30+ Min", "true", "V3"],
+    ]
+    _write_csv(intake, "a.csv", header, rows)
+    ledger_root, reject_root = os.path.join(scratch, "ledger"), os.path.join(scratch, "rejects")
+    first, report = ingest_pipeline(spark, intake, ledger_root, reject_root)
+    assert report.lines_read == 3 and report.lines_loaded == 3 and report.first_id == 1
+    got = {r.id: r for r in first.collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert got[3].stop_date is None and got[3].is_arrested is True and got[3].search_type == 'Boot, "full"'
+    assert got[2].search_type == "None" and got[2].stop_time == "00:05:00" and got[2].driver_age == 31
+    second, report2 = ingest_pipeline(spark, intake, ledger_root, reject_root)
+    assert sorted(r.id for r in second.collect()) == [4, 5, 6] and report2.first_id == 4
+    table = VersionedTable(spark, ledger_root, LEDGER_SCHEMA)
+    assert table_scan(table).count() == 6
+
+
+def test_generic_profile_and_preview(spark, odd):
+    from stoplens.operators.profiling import preview_rows, schema_profile
+
+    ledger = dataset.ledger(spark, odd)
+    profile = schema_profile(ledger).collect()
+    assert [r.column_name for r in profile] == ledger.columns
+    assert profile[0].non_null_count == profile[0].row_count == ledger.count()
+    first = preview_rows(ledger, 3).collect()
+    assert [r.id for r in first] == [r.id for r in ledger.orderBy("id").limit(3).collect()]
