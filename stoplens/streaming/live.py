@@ -90,12 +90,13 @@ def current_stops_by_day_country(spark: SparkSession, out_root: str) -> DataFram
 
 
 def start_top_drug_vehicles(spark: SparkSession, raw_lines: DataFrame, out_root: str, checkpoint: str,
-                            k: int = 10, available_now: bool = True,
+                            available_now: bool = True,
                             redelivery_window: str = REDELIVERY_WINDOW) -> StreamingQuery:
-    """Running drug-stop counts per plate; each batch stores the current top k.
+    """Running drug-stop counts per plate, kept in the distributed state store.
 
-    The counts per plate live in the distributed state store; only the k
-    leading plates of each update are written.
+    Each trigger writes only the plates whose count changed (update mode), so
+    its output is bounded by the new lines, not by the number of plates;
+    ``current_top_drug_vehicles`` ranks the latest counts.
     """
     counts = (
         accepted_lines(raw_lines, redelivery_window)
@@ -104,16 +105,24 @@ def start_top_drug_vehicles(spark: SparkSession, raw_lines: DataFrame, out_root:
         .agg(F.count(F.lit(1)).alias("stop_count"))
     )
 
-    def top(batch: DataFrame) -> DataFrame:
-        return batch.orderBy(F.desc("stop_count"), F.col("vehicle_number").asc_nulls_first()).limit(k)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(spark, batch, out_root, batch_id)
+
+    return _start(counts, sink, checkpoint, "update", available_now)
 
-    return _start(counts, _snapshot_sink(spark, out_root, top), checkpoint, "complete", available_now)
 
+def current_top_drug_vehicles(spark: SparkSession, out_root: str, k: int = 10) -> DataFrame:
+    """The k plates with the most drug-related stops so far.
 
-def current_top_drug_vehicles(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_batch(spark, out_root, TOP_VEHICLES_SCHEMA).orderBy(
-        F.desc("stop_count"), F.col("vehicle_number").asc_nulls_first()
+    A plate's count only grows, so its latest count is the largest one
+    written; the ranking is a top-k over one row per plate.
+    """
+    latest = (
+        read_batches(spark, out_root, TOP_VEHICLES_SCHEMA)
+        .groupBy("vehicle_number")
+        .agg(F.max("stop_count").alias("stop_count"))
     )
+    return latest.orderBy(F.desc("stop_count"), F.col("vehicle_number").asc_nulls_first()).limit(k)
 
 
 def start_request_scoring(spark: SparkSession, requests: DataFrame, ledger: DataFrame, form_choices: DataFrame,

@@ -96,7 +96,7 @@ def test_live_metrics_after_restart(spark, scratch, intake_dir):
         if i in (0, 3):
             live.start_key_metrics(spark, intake.raw_stream(spark, intake_dir), out, ckpt).awaitTermination()
             live.start_stops_by_day_country(spark, intake.raw_stream(spark, intake_dir), days, dckpt).awaitTermination()
-            live.start_top_drug_vehicles(spark, intake.raw_stream(spark, intake_dir), top, tckpt, k=3).awaitTermination()
+            live.start_top_drug_vehicles(spark, intake.raw_stream(spark, intake_dir), top, tckpt).awaitTermination()
     lines = _expected_lines().values()
     arrests = sum("arrest" in r["stop_outcome"].lower() for r in lines)
     drugs = sum(r["drugs_related_stop"] == "True" for r in lines)
@@ -104,7 +104,7 @@ def test_live_metrics_after_restart(spark, scratch, intake_dir):
     day_rows = [tuple(r) for r in live.current_stops_by_day_country(spark, days).collect()]
     assert day_rows == [("USA", datetime.date(2021, 3, 1), 11,
                          sum(r["is_arrested"] == "True" for r in lines), drugs)]
-    top_rows = [tuple(r) for r in live.current_top_drug_vehicles(spark, top).collect()]
+    top_rows = [tuple(r) for r in live.current_top_drug_vehicles(spark, top, k=3).collect()]
     assert top_rows == [("P3", 2), ("C3", 1)]
 
 
