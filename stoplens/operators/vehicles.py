@@ -45,7 +45,6 @@ def vehicle_stop_intervals(ledger: DataFrame, partitions: int | None = None) ->
     so that both uses see the same partitions.
     """
     spark = ledger.sparkSession
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = [
         F.col("vehicle_number").asc(),
         F.col("stop_date").asc(),
@@ -58,9 +57,9 @@ def vehicle_stop_intervals(ledger: DataFrame, partitions: int | None = None) ->
     # Windows and carry table must agree on each row's partition, so the
     # range-partitioned rows are checkpointed once and read by both.
     checkpoint_root(spark)
+    spread = stops.repartitionByRange(partitions, *order) if partitions else stops.repartitionByRange(*order)
     ranged = (
-        stops.repartitionByRange(n, *order)
-        .withColumn("_part", F.spark_partition_id())
+        spread.withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
 

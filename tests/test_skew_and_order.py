@@ -28,7 +28,8 @@ def _raw_keys(spark, n=3000, seed=7):
 
 def test_load_ids_are_consecutive_in_load_order_despite_hot_copies(spark):
     raw = _raw_keys(spark)
-    out = sequence.assign_load_ids(raw, start=5).collect()
+    numbered = sequence.number_in_order(raw, sequence.load_order(), 5, id_col="load_id", partitions=6)
+    out = numbered.select("load_id", "source_file", "line_no").collect()
     ids = sorted(r.load_id for r in out)
     assert ids == list(range(5, 5 + len(out)))
     by_id = sorted(out, key=lambda r: r.load_id)
@@ -61,11 +62,9 @@ def _ledger_with_hot_plate(spark, n=2500, seed=11):
 
 def test_vehicle_intervals_match_brute_force(spark):
     ledger, rows = _ledger_with_hot_plate(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", "7")
-    try:
-        got = {r.id: (r.stop_index, r.days_since_previous) for r in vehicles.vehicle_stop_intervals(ledger).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # Seven ranges, so the frequent plate spans several of them.
+    got = {r.id: (r.stop_index, r.days_since_previous)
+           for r in vehicles.vehicle_stop_intervals(ledger, partitions=7).collect()}
     expected = {}
     by_plate = {}
     for r in rows:
