@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stoplens.functions import count_true, parse_age, parse_date, parse_flag, parse_time
-from stoplens.schema import FLAG_COLUMNS, LEDGER_FIELDS, RAW_TEXT_COLUMNS
-
-# The raw columns that only carry the officer's first notes.
-RAW_HELPER_COLUMNS = ["driver_age_raw", "violation_raw"]
+from stoplens.schema import FLAG_COLUMNS, LEDGER_FIELDS, RAW_HELPER_COLUMNS, RAW_TEXT_COLUMNS
 
 
 def drop_all_null_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

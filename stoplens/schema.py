@@ -73,8 +73,8 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(n, T.StringType(), True) for n in RAW_TEXT_COLUMNS]
 )
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
-# Helper columns the cleaning step drops.
-RAW_HELPER_COLUMNS = ["driver_age_raw", "violation_raw", "notes"]
+# Raw columns that only carry the officer's first notes, which loading drops.
+RAW_HELPER_COLUMNS = ["driver_age_raw", "violation_raw"]
 
 # Load order of raw lines: landing time, then file, then line.
 LOAD_ORDER = ["file_time", "source_file", "line_no"]
@@ -125,7 +125,3 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-
-def ddl(schema: T.StructType) -> str:
-    """DDL text of a schema, for readers that take a schema string."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
