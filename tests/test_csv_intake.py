@@ -42,6 +42,7 @@ def test_round_trip_through_csv_files(spark, odd, scratch):
 
 
 def test_line_numbers_across_blocks(spark, scratch):
+    # A made-up file of 20,000 lines with invented plates.
     header = ["stop_date", "vehicle_number"]
     _write_csv(scratch, "big.csv", header, [[f"2021-01-{1 + i % 28:02d}", f"P{i}"] for i in range(20000)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")

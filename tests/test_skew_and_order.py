@@ -1,6 +1,7 @@
 """Numbering and per-vehicle sequences with a hot key holding a third of the rows.
 
-Results are compared with a brute-force computation in plain Python.
+The rows (files, plates, dates) are made up for the tests; results are
+compared with a brute-force computation in plain Python.
 """
 
 from __future__ import annotations
