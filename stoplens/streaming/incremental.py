@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stoplens.operators.cleaning import rejects_of
+from stoplens.operators.cleaning import clean_stop_lines, rejects_of, with_reject_column
 from stoplens.operators.sequence import load_order, numbered_in_order
 from stoplens.plans.ingest import REJECT_SCHEMA
 from stoplens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from stoplens.sources import fs
 from stoplens.sources.batches import read_batches, write_batch_once
+from stoplens.sources.raw import number_lines
 from stoplens.streaming.intake import REDELIVERY_WINDOW, checked_lines
 
 BATCH_STRIDE = 1 << 32
@@ -77,6 +78,34 @@ def start_incremental_load(spark: SparkSession, raw_lines: DataFrame, ledger: Da
     return writer.start()
 
 
+def start_incremental_csv_load(spark: SparkSession, csv_lines: DataFrame, ledger: DataFrame,
+                               out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the load of a CSV-file stream (``intake.csv_stream``).
+
+    Each micro-batch numbers its files' lines, cleans them, and writes
+    loaded rows and rejects exactly as ``start_incremental_load`` does.
+    """
+    base = base_id(spark, out_root, ledger)
+    ledger_root = fs.join(out_root, "ledger")
+    reject_root = fs.join(out_root, "rejects")
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        start = base + batch_id * BATCH_STRIDE + 1
+        lines = number_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            flagged = with_reject_column(clean_stop_lines(lines, keep=("source_file", "line_no", "file_time")))
+            loadable = flagged.where(F.col("reject_column").isNull()).drop("reject_column")
+            with numbered_in_order(loadable, load_order(), start, id_col="id") as rows:
+                write_batch_once(spark, rows.select(*LEDGER_COLUMNS), ledger_root, batch_id)
+            write_batch_once(spark, rejects_of(flagged), reject_root, batch_id)
+        finally:
+            lines.unpersist()
+
+    writer = csv_lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def loaded_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """Every ledger row the incremental load has committed so far."""
     return read_batches(spark, fs.join(out_root, "ledger"), LEDGER_SCHEMA)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stoplens.operators.cleaning import clean_stop_lines, with_reject_column
-from stoplens.schema import RAW_SCHEMA, REQUEST_SCHEMA
+from stoplens.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS, REQUEST_SCHEMA
 
 # How long a line's key is remembered to recognise a redelivered copy; a copy
 # carries its original landing time, so copies arriving within this window of
@@ -23,6 +24,25 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New CSV files under ``path``: the CSV text columns in their standard
+    order (header line skipped), the file's path and landing time, and the
+    block each line was read from. ``incremental.start_incremental_csv_load``
+    numbers the lines of each micro-batch. A file is read once: the source
+    remembers the paths it has processed, so a same-path redelivery is skipped.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS])
+    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path).select(
+        "*",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Prediction requests from new files under ``path``."""
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("latestFirst", "false")

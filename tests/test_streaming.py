@@ -157,3 +157,35 @@ def test_publish_manifest_counts_each_report(spark, odd):
     assert list(manifest) == list(INSIGHT_REPORTS)
     for name in ("top_drug_vehicles", "gender_by_country", "violation_rate_ranks"):
         assert manifest[name] == INSIGHT_REPORTS[name](ledger).count()
+
+
+def test_csv_stream_load_numbers_lines_and_survives_restart(spark, scratch):
+    import csv as csv_module
+
+    from stoplens.schema import RAW_TEXT_COLUMNS
+
+    folder = os.path.join(scratch, "csv-intake")
+    os.makedirs(folder)
+
+    def land(name, rows):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            w = csv_module.writer(f)
+            w.writerow(RAW_TEXT_COLUMNS)
+            for r in rows:
+                w.writerow(["" if r[c] is None else r[c] for c in RAW_TEXT_COLUMNS])
+
+    ledger = boundary_ledger(spark)
+    out, ckpt = os.path.join(scratch, "csv-out"), os.path.join(scratch, "csv-ckpt")
+    land("a.csv", DELIVERIES[0][1])
+    incremental.start_incremental_csv_load(spark, intake.csv_stream(spark, folder), ledger, out, ckpt).awaitTermination()
+    land("c.csv", DELIVERIES[3][1])
+    incremental.start_incremental_csv_load(spark, intake.csv_stream(spark, folder), ledger, out, ckpt).awaitTermination()
+    loaded = incremental.loaded_rows(spark, out).collect()
+    assert len(loaded) == 5 + 2
+    ids = [r.id for r in loaded]
+    assert len(set(ids)) == len(ids) and min(ids) > 12
+    plates = sorted(r.vehicle_number for r in loaded)
+    assert plates == sorted([f"P{i}" for i in range(1, 6)] + ["C1", "C3"])
+    rejected = incremental.rejected_lines(spark, out).collect()
+    assert [(os.path.basename(r.source_file), r.line_no, r.reject_column) for r in rejected] == [
+        ("c.csv", 2, "vehicle_number")]
