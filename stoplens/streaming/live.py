@@ -20,7 +20,7 @@ from stoplens.operators.cleaning import clean_stop_lines, with_reject_column
 from stoplens.operators.metrics import key_metrics
 from stoplens.operators.prediction import score_requests
 from stoplens.plans.scoring import SCORED_SCHEMA
-from stoplens.sources.batches import latest_batch, read_batches, write_batch_once
+from stoplens.sources.batches import compact, latest_batch, read_batches, read_compacted, write_batch_once
 from stoplens.streaming.intake import REDELIVERY_WINDOW, accepted_lines
 
 KEY_METRICS_SCHEMA = T.StructType(
@@ -111,20 +111,25 @@ def start_top_drug_vehicles(spark: SparkSession, raw_lines: DataFrame, out_root:
     return _start(counts, sink, checkpoint, "update", available_now)
 
 
-def current_top_drug_vehicles(spark: SparkSession, out_root: str, k: int = 10) -> DataFrame:
-    """The k plates with the most drug-related stops so far.
+def _latest_counts(updates: DataFrame) -> DataFrame:
+    # A plate's count only grows, so its latest count is the largest written.
+    return updates.groupBy("vehicle_number").agg(F.max("stop_count").alias("stop_count"))
 
-    A plate's count only grows, so its latest count is the largest one
-    written; the ranking is a top-k over one row per plate.
-    """
-    latest = (
-        read_batches(spark, out_root, TOP_VEHICLES_SCHEMA)
-        .groupBy("vehicle_number")
-        .agg(F.max("stop_count").alias("stop_count"))
-    )
+
+def current_top_drug_vehicles(spark: SparkSession, out_root: str, k: int = 10) -> DataFrame:
+    """The k plates with the most drug-related stops so far: a top-k over
+    one row per plate, from the newest snapshot and the updates after it."""
+    latest = _latest_counts(read_compacted(spark, out_root, TOP_VEHICLES_SCHEMA))
     return latest.orderBy(F.desc("stop_count"), F.col("vehicle_number").asc_nulls_first()).limit(k)
 
 
+def compact_top_drug_vehicles(spark: SparkSession, out_root: str) -> str | None:
+    """Fold the update folders written so far into one snapshot of counts,
+    so that readers stop reading every past update. Safe to run while the
+    stream is writing: later updates stay in their own folders."""
+    return compact(spark, out_root, TOP_VEHICLES_SCHEMA, _latest_counts)
+
+
 def start_request_scoring(spark: SparkSession, requests: DataFrame, ledger: DataFrame, form_choices: DataFrame,
                           out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score each arriving request against the ledger as it stands.

@@ -106,6 +106,10 @@ def test_live_metrics_after_restart(spark, scratch, intake_dir):
                          sum(r["is_arrested"] == "True" for r in lines), drugs)]
     top_rows = [tuple(r) for r in live.current_top_drug_vehicles(spark, top, k=3).collect()]
     assert top_rows == [("P3", 2), ("C3", 1)]
+    # Folding the updates into a snapshot keeps the answer.
+    assert live.compact_top_drug_vehicles(spark, top) is not None
+    assert live.compact_top_drug_vehicles(spark, top) is None
+    assert [tuple(r) for r in live.current_top_drug_vehicles(spark, top, k=3).collect()] == top_rows
 
 
 def test_request_scoring_stream_equals_batch(spark, scratch):
