@@ -43,8 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     one machine's disk would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        # Named after the context started: apply it so checkpoint() works.
+        sc.setCheckpointDir(configured)
         return configured
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="stoplens-ckpt-")
