@@ -243,6 +243,10 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_audit(raw_log(spark, data_dir))
 
 
+def checkpoint_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.checkpoint_daily_intake(raw_log(spark, data_dir))
+
+
 def arrival_lag_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag_by_country(raw_log(spark, data_dir))
 
