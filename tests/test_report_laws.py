@@ -56,3 +56,14 @@ def test_ranks_are_dense(ledger):
     for rate, rank in (("search_rate", "search_rank"), ("arrest_rate", "arrest_rank")):
         distinct = sorted({r[rate] for r in ranks}, reverse=True)
         assert all(r[rank] == distinct.index(r[rate]) + 1 for r in ranks)
+
+
+def test_checkpoint_intake_accounts_for_every_line(spark, odd):
+    from stoplens.plans import ingest
+
+    raw = dataset.raw_log(spark, odd)
+    rows = ingest.checkpoint_daily_intake(raw).collect()
+    assert all(r.loaded + r.rejected == r.lines and r.distinct_lines <= r.lines for r in rows)
+    assert sum(r.lines for r in rows) == raw.count()
+    assert sum(r.files for r in rows) == raw.select("source_file").distinct().count()
+    assert all(r.checkpoint is None or r.checkpoint.count("/") == 1 for r in rows)
