@@ -8,6 +8,7 @@ survives the loss of any executor.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -60,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name``."""
     return fs.join(checkpoint_root(spark), "stoplens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so when the JVM collects its garbage, which a long job of many
+    steps may not come to before the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
