@@ -10,10 +10,10 @@ pairs:
 2. The sets left are dealt into blocks, alike ones together. In each block the
    product of the document by n-gram matrix with itself counts the overlaps;
    pairs below the bound that their sizes give are dropped, and what is left
-   joins documents to components. This is repeated with other blocks for the
-   documents that still share enough with other components.
-3. Whatever pairs of different components could still link are compared one by
-   one.
+   joins documents to components. This is repeated once with other blocks for
+   the documents that still share enough with other components.
+3. Documents that could still link to another component are compared with
+   all its members, again in blocks.
 
 So a group of thousands of copies costs in proportion to its size, and none of
 its links between different texts is missed.
@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 
 from stoplens.llm.components import connected_components
 from stoplens.llm.texts import bound_batches, mix, text_blocks, windows
-from stoplens.session import checkpoint_root
+from stoplens.session import checkpoint_root, release_shuffles
 
 WORDS, PERCENT = 5, 80
 BLOCK_DOCS = 400
-ROUNDS = 3
+ROUNDS = 2
 BROADCAST_ROWS = 1_000_000
 DENSE_DEGREE = 12
 SHARED_PERCENT = 5
@@ -157,35 +157,59 @@ def _blocks(sets: DataFrame, turn: int, percent: int) -> DataFrame:
     return dealt.groupBy("block", "part").applyInPandas(lambda frame: _block_edges(frame, percent), "a long, b long")
 
 
-def _open(beginnings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Documents that could still link to another component: (node, component, n, grams), with the n-grams they share."""
-    placed = (beginnings.join(components, "node", "left")
-              .select("node", "n", F.coalesce("component", "node").alias("component"), F.explode("grams").alias("gram")))
-    across = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    return (placed.join(across.select("gram"), "gram", "left_semi").groupBy("node", "component", "n")
-            .agg(F.collect_list("gram").alias("grams")).where(F.size("grams") >= _sure(_required(F.col("n"), percent))))
+def _sharing(sets: DataFrame, least: Column, components: DataFrame | None = None) -> DataFrame:
+    """Documents with at least ``least`` n-grams that other components have too: (node, component, n, grams).
+
+    Without ``components`` each document is one of its own.
+    """
+    rows = sets.select("node", "n", "grams")
+    rows = rows.join(components, "node", "left") if components is not None else rows.withColumn("component", F.col("node"))
+    each = rows.select("node", F.coalesce("component", "node").alias("component"), "n", F.explode("grams").alias("gram"))
+    across = each.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+    return (each.join(across.select("gram"), "gram", "left_semi").groupBy("node", "component", "n")
+            .agg(F.collect_set("gram").alias("grams")).where(F.size("grams") >= least).checkpoint())
+
+
+def _joined(components: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """The components after adding edges."""
+    if components is not None:
+        edges = edges.union(components.select("node", "component"))
+    return connected_components(edges)
 
 
-def _remaining_links(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different components, from comparing all pairs that could have one."""
-    each = active.select("node", "component", "n", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+def _compared(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges between different components, from comparing all documents that could have one.
+
+    A document visits each larger component that has one of its rarest shared
+    n-grams. Visitors and members are dealt into blocks, every part of the ones
+    against every part of the others.
+    """
+    sizes = active.groupBy("component").agg(F.count("*").alias("size"))
+    each = active.join(sizes, "component").select(
+        "node", "n", F.struct("size", "component").alias("home"), F.size("grams").alias("shared"), F.explode("grams").alias("gram"))
     seen = each.groupBy("gram").agg(F.count("*").alias("seen"))
     # Of the n-grams shared, two linked documents have one of the rarest in common.
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("seen", "gram"))), F.lit(1),
-                     F.greatest(F.lit(1), F.first("size") - _sure(_required(F.col("n"), percent)) + 1).cast("int"))
-    kept = (each.join(seen, "gram").groupBy("node", "component", "n").agg(rarest.alias("rare"))
-            .select("node", "component", "n", F.explode("rare.gram").alias("gram")))
-    there = kept.select("gram", "component").distinct()
-    meet = (there.alias("x").join(there.alias("y"), "gram").where("x.component < y.component")
-            .select("gram", F.col("x.component").alias("from"), F.col("y.component").alias("to")))
-    one = kept.select("gram", F.col("component").alias("from"), F.col("node").alias("a"), F.col("n").alias("na"))
-    two = kept.select("gram", F.col("component").alias("to"), F.col("node").alias("b"), F.col("n").alias("nb"))
-    pairs = (meet.join(one, ["gram", "from"]).join(two, ["gram", "to"])
-             .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b").distinct())
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("right")), "b")
-            .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"))
+    most = (F.first("shared") - _required(F.first("n"), percent) + 1).cast("int")
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("seen", "gram"))), F.lit(1), most)
+    kept = (each.join(seen, "gram").groupBy("node", "home").agg(rarest.alias("rare"))
+            .select("node", "home", F.explode("rare.gram").alias("gram")))
+    there = kept.select("gram", F.col("home").alias("to")).distinct()
+    visits = kept.join(there, "gram").where("to > home").select("node", "to.component").distinct()
+    hosts = visits.groupBy("component").agg(F.count("*").alias("guests")).join(sizes, "component")
+    bins = max(1, active.count() // BLOCK_DOCS)
+    small = F.col("size") + F.col("guests") <= BLOCK_DOCS
+    parts = lambda n: F.when(small, 1).otherwise(F.ceil(F.col(n) / BLOCK_DOCS)).cast("int")
+    hosts = hosts.select("component", F.when(small, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("block"),
+                         parts("size").alias("rows"), parts("guests").alias("columns"), small.alias("small"))
+    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    dealt = [frame.join(hosts, "component").select("node", "block", "small", F.explode(rows).alias("row"), columns.alias("columns"))
+             .select("node", "block", "small", "row", F.explode("columns").alias("column"))
+             for frame, rows, columns in ((active.select("node", "component"), own("rows"), every("columns")),
+                                          (visits, every("rows"), own("columns")))]
+    blocks = dealt[0].union(dealt[1]).distinct().join(sets.select("node", "grams"), "node")
+    return blocks.groupBy("block", "small", "row", "column").applyInPandas(
+        lambda frame: _block_edges(frame, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -206,33 +230,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     begun = gram_sets(texts, percent, words).checkpoint()
 
     # 1. Documents whose beginning shares enough with any others.
-    each = begun.select("node", "n", F.explode("grams").alias("gram"))
-    shared = each.groupBy("gram").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi")
-    near = (each.join(shared.select("gram"), "gram", "left_semi").groupBy("node", "n")
-            .agg(F.collect_set("gram").alias("grams")).where(F.size("grams") >= _sure(_required(F.col("n"), percent)))
-            .checkpoint())
+    required = _required(F.col("n"), percent)
+    near = _sharing(begun, _sure(required))
+    release_shuffles(spark)
 
-    # 2. Their whole sets, from one text for each set.
+    # 2. Their whole sets, from one text for each set; most of each has to be shared.
     one = (begun.select("node", "doc_id", "text_hash").join(near.select("node"), "node", "left_semi")
            .groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of")).select("of.*"))
     few = near.count() <= BROADCAST_ROWS
     chosen = texts.join(F.broadcast(one) if few else one, texts["doc_id"].eqNullSafe(one["doc_id"])
                         & (texts["text_hash"] == one["text_hash"]), "left_semi")
     sets = gram_sets(chosen.select("text"), percent, words, whole=True).dropDuplicates(["node"]).checkpoint()
-    edges, active = None, sets.select("node")
-    components = spark.createDataFrame([], "node long, component long")
+    active, components = _sharing(sets, required), None
+    release_shuffles(spark)
     for turn in range(ROUNDS):
-        found = _blocks(sets.join(active.select("node"), "node", "left_semi") if turn else sets, turn, percent)
-        edges = found if edges is None else edges.union(found)
-        components = connected_components(edges)
-        edges = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        active = _open(near, components, percent).checkpoint()
-        if active.isEmpty():
-            break
+        components = _joined(components, _blocks(sets.join(active.select("node"), "node", "left_semi"), turn, percent))
+        active = _sharing(active, required, components)
 
     # 3. What is left between different components.
-    else:
-        components = connected_components(edges.union(_remaining_links(active, sets, percent)))
+    components = _joined(components, _compared(active, sets, percent))
 
     placed = begun.select("doc_id", "n", "node").join(components, "node", "left").select(
         "doc_id", "n", F.coalesce("component", "node").alias("component"))
