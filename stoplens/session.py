@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,5 +70,7 @@ def release_shuffles(spark: SparkSession) -> None:
     It does so when the JVM collects its garbage, which a long job of many
     steps may not come to before the disks are full.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first pass frees the plans, the second what they held
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
