@@ -25,7 +25,7 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 65_536
 MOST_REPEATS = 3
 MAX_SOURCES = 10_000
-BUCKET_DOCS = 50_000
+BUCKET_DOCS = 5_000
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_REPEATS) -> list[float]:
@@ -163,7 +163,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words:
              .withColumn("taken", F.least("drawn", wanted - F.col("first"))).where("taken > 0"))
     filled = dealt.select("shard", "source_no", "first", "taken").mapInPandas(
         fill, "shard long, source_no int, slot long, block long")
-    pieces = filled.join(stored, ["source_no", "block"]).select("shard", "slot", "row", "from_word", "words")
+    # Spark takes the slots for as few as the draws they come from, so it has to be told not to broadcast them.
+    pieces = filled.hint("merge").join(stored, ["source_no", "block"]).select("shard", "slot", "row", "from_word", "words")
     return Mix(known.select("doc_id", "text_hash", "source", "size", "source_size", "target", "row"), pieces)
 
 
