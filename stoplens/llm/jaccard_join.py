@@ -39,7 +39,8 @@ BLOCK_DOCS = 400
 ROUNDS = 2
 BROADCAST_ROWS = 1_000_000
 DENSE_DEGREE = 12
-SHARED_PERCENT = 5
+# How much of a set two linked ones surely share in its beginning, at first and among those left.
+SHARED, SHARED_LATER = 5, 30
 
 
 def _required(n: Column, percent: int) -> Column:
@@ -47,9 +48,14 @@ def _required(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
-def _sure(n: Column) -> Column:
-    """How many n-grams of their beginnings two linked sets share, the smaller having n."""
-    return F.greatest(F.lit(1), F.floor(n * SHARED_PERCENT / 100))
+def _sure(n: Column, percent: int, shared: int) -> Column:
+    """How many n-grams a set of n has in common, in their beginnings, with any set that it links to."""
+    return F.greatest(F.lit(1), F.floor(_required(n, percent) * shared / 100)).cast("int")
+
+
+def _beginning(n: Column, percent: int, shared: int) -> Column:
+    """How much of a set of n has to be looked at for that."""
+    return (n - _required(n, percent) + F.greatest(F.lit(1), F.floor(n * shared / 100))).cast("int")
 
 
 def gram_sets(docs: DataFrame, percent: int, words: int = WORDS, whole: bool = False) -> DataFrame:
@@ -75,7 +81,7 @@ def gram_sets(docs: DataFrame, percent: int, words: int = WORDS, whole: bool = F
                     n = len(found)
                     sizes.append(n)
                     nodes.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True) if n else None)
-                    sets.append(found if whole else found[: n + (-n * percent) // 100 + max(1, n * SHARED_PERCENT // 100)])
+                    sets.append(found if whole else found[: n + (-n * percent) // 100 + max(1, n * SHARED // 100)])
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c)[at:to] for c in kept), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
@@ -157,17 +163,19 @@ def _blocks(sets: DataFrame, turn: int, percent: int) -> DataFrame:
     return dealt.groupBy("block", "part").applyInPandas(lambda frame: _block_edges(frame, percent), "a long, b long")
 
 
-def _sharing(sets: DataFrame, least: Column, components: DataFrame | None = None) -> DataFrame:
+def _sharing(sets: DataFrame, sizes: DataFrame, least: Column, components: DataFrame | None = None) -> DataFrame:
     """Documents with at least ``least`` n-grams that other components have too: (node, component, n, grams).
 
-    Without ``components`` each document is one of its own.
+    ``sizes`` has the size n of each whole set. Without ``components`` each document is one of its own.
     """
-    rows = sets.select("node", "n", "grams")
-    rows = rows.join(components, "node", "left") if components is not None else rows.withColumn("component", F.col("node"))
-    each = rows.select("node", F.coalesce("component", "node").alias("component"), "n", F.explode("grams").alias("gram"))
+    rows = sets.select("node", "grams")
+    each = rows.select("node", F.col("node").alias("component"), F.explode("grams").alias("gram"))
+    if components is not None:
+        each = rows.join(components, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component"), F.explode("grams").alias("gram"))
     across = each.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    return (each.join(across.select("gram"), "gram", "left_semi").groupBy("node", "component", "n")
-            .agg(F.collect_set("gram").alias("grams")).where(F.size("grams") >= least).checkpoint())
+    found = each.join(across.select("gram"), "gram", "left_semi").groupBy("node", "component").agg(F.collect_set("gram").alias("grams"))
+    return found.join(sizes.select("node", "n").distinct(), "node").where(F.size("grams") >= least).checkpoint()
 
 
 def _joined(components: DataFrame | None, edges: DataFrame) -> DataFrame:
@@ -189,7 +197,7 @@ def _compared(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "node", "n", F.struct("size", "component").alias("home"), F.size("grams").alias("shared"), F.explode("grams").alias("gram"))
     seen = each.groupBy("gram").agg(F.count("*").alias("seen"))
     # Of the n-grams shared, two linked documents have one of the rarest in common.
-    most = (F.first("shared") - _required(F.first("n"), percent) + 1).cast("int")
+    most = F.first("shared") - _sure(F.first("n"), percent, SHARED_LATER) + 1
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("seen", "gram"))), F.lit(1), most)
     kept = (each.join(seen, "gram").groupBy("node", "home").agg(rarest.alias("rare"))
             .select("node", "home", F.explode("rare.gram").alias("gram")))
@@ -227,11 +235,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bound_batches(spark)
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    begun = gram_sets(texts, percent, words).checkpoint()
+    # The sets' beginnings are made again where they are needed, which costs less than to store them.
+    beginnings = gram_sets(texts, percent, words)
+    begun = beginnings.drop("grams").checkpoint()
 
     # 1. Documents whose beginning shares enough with any others.
-    required = _required(F.col("n"), percent)
-    near = _sharing(begun, _sure(required))
+    near = _sharing(beginnings, begun, _sure(F.col("n"), percent, SHARED))
     release_shuffles(spark)
 
     # 2. Their whole sets, from one text for each set; most of each has to be shared.
@@ -241,11 +250,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     chosen = texts.join(F.broadcast(one) if few else one, texts["doc_id"].eqNullSafe(one["doc_id"])
                         & (texts["text_hash"] == one["text_hash"]), "left_semi")
     sets = gram_sets(chosen.select("text"), percent, words, whole=True).dropDuplicates(["node"]).checkpoint()
-    active, components = _sharing(sets, required), None
+    least = _sure(F.col("n"), percent, SHARED_LATER)
+    first = F.slice("grams", F.lit(1), _beginning(F.col("n"), percent, SHARED_LATER))
+    active, components = _sharing(sets.withColumn("grams", first), sets, least), None
     release_shuffles(spark)
     for turn in range(ROUNDS):
         components = _joined(components, _blocks(sets.join(active.select("node"), "node", "left_semi"), turn, percent))
-        active = _sharing(active, required, components)
+        active = _sharing(active, active, least, components)
 
     # 3. What is left between different components.
     components = _joined(components, _compared(active, sets, percent))

@@ -26,7 +26,7 @@ _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 
 
-def bound_batches(spark: SparkSession, size: str = "64m") -> None:
+def bound_batches(spark: SparkSession, size: str = "16m") -> None:
     """Limit the bytes of an Arrow batch, unless the session already does.
 
     Spark limits batches by rows alone, which a run of very long texts would
