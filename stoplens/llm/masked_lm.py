@@ -195,7 +195,7 @@ def score(docs: DataFrame, network: WindowNetwork, id_column: str = "doc_id", te
                     part = np.arange(k, min(k + 4 * BATCH, len(words)))
                     found[part] = network.predict(network.around(words, owners, part), words[part])
                 n = np.diff(block.first)
-                sums = np.bincount(owners, found, len(block))
+                sums = np.bincount(owners, found, len(block)).astype(float)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[at:to], pa.array(n.astype(np.int64)), pa.array(sums),
                      pa.array(sums / np.maximum(n, 1), mask=n == 0)], ["doc_id", "n_words", "log_prob", "mean_log_prob"])
