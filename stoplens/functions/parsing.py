@@ -52,6 +52,11 @@ def parse_age(c: Column | str) -> Column:
     return F.round(c.try_cast("decimal(38,18)"), 0).try_cast("int")
 
 
+def _plain_number(v: Column) -> Column:
+    """The text as a double if it is written as a plain number; a cast alone also takes ``0d`` or ``0x0p0``."""
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?$"), v.try_cast("double"))
+
+
 def parse_flag(c: Column | str, missing_as: bool = True) -> Column:
     """Boolean from flag text, ignoring case and outer spaces.
 
@@ -61,7 +66,7 @@ def parse_flag(c: Column | str, missing_as: bool = True) -> Column:
     that newly loaded rows count the same way as the rows already stored.
     """
     v = F.lower(F.trim(_col(c)))
-    num = v.try_cast("double")
+    num = _plain_number(v)
     return (
         F.when(v.isin(TRUE_WORDS), F.lit(True))
         .when(v.isin(FALSE_WORDS), F.lit(False))
@@ -73,7 +78,7 @@ def parse_flag(c: Column | str, missing_as: bool = True) -> Column:
 def flag_is_readable(c: Column | str) -> Column:
     """True when flag text is a recognised word or a number."""
     v = F.lower(F.trim(_col(c)))
-    return v.isin(TRUE_WORDS + FALSE_WORDS) | v.try_cast("double").isNotNull()
+    return v.isin(TRUE_WORDS + FALSE_WORDS) | _plain_number(v).isNotNull()
 
 
 def leading_number(c: Column | str) -> Column:

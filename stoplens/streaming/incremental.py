@@ -26,7 +26,7 @@ from stoplens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from stoplens.sources import fs
 from stoplens.sources.batches import read_batches, write_batch_once
 from stoplens.sources.raw import number_lines
-from stoplens.streaming.intake import REDELIVERY_WINDOW, checked_lines
+from stoplens.streaming.intake import checked_lines
 
 BATCH_STRIDE = 1 << 32
 
@@ -43,8 +43,7 @@ def base_id(spark: SparkSession, out_root: str, ledger: DataFrame) -> int:
 
 
 def start_incremental_load(spark: SparkSession, raw_lines: DataFrame, ledger: DataFrame,
-                           out_root: str, checkpoint: str, available_now: bool = True,
-                           redelivery_window: str = REDELIVERY_WINDOW) -> StreamingQuery:
+                           out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the load of a raw-line stream; rows land under ``<out_root>/ledger``.
 
     ``raw_lines`` is a streaming DataFrame from ``raw_stream``; ``ledger`` is
@@ -72,7 +71,7 @@ def start_incremental_load(spark: SparkSession, raw_lines: DataFrame, ledger: Da
         finally:
             batch.unpersist()
 
-    checked = checked_lines(raw_lines, redelivery_window)
+    checked = checked_lines(raw_lines)
     writer = checked.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

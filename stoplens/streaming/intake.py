@@ -9,16 +9,14 @@ from pyspark.sql import types as T
 from stoplens.operators.cleaning import clean_stop_lines, with_reject_column
 from stoplens.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS, REQUEST_SCHEMA
 
-# How long a line's key is remembered to recognise a redelivered copy; a copy
-# carries its original landing time, so copies arriving within this window of
-# that time are dropped, and state for older keys is released.
-REDELIVERY_WINDOW = "30 days"
+# Files count however late they arrive; Spark would skip those a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 
 def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw stop lines (the raw log's schema, CSV fields as text) from new files
     under ``path``, oldest files first."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(RAW_SCHEMA).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -32,7 +30,7 @@ def csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     remembers the paths it has processed, so a same-path redelivery is skipped.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TEXT_COLUMNS])
-    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
+    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"').option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path).select(
@@ -45,24 +43,23 @@ def csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Prediction requests from new files under ``path``."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-def checked_lines(raw: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+def checked_lines(raw: DataFrame) -> DataFrame:
     """Each (file, line) once, cleaned, with ``reject_column`` for overlong text.
 
-    Deduplication keeps a key in state only for ``redelivery_window`` past its
-    landing time, so the state stays bounded however long the stream runs.
+    The key of every line stays in the stream's state, so that no new line is
+    taken for late and no copy counts twice, whenever they arrive. For long
+    runs keep that state on disk, with the RocksDB state store.
     """
-    once = raw.withWatermark("file_time", redelivery_window).dropDuplicatesWithinWatermark(
-        ["source_file", "line_no"]
-    )
+    once = raw.dropDuplicates(["source_file", "line_no"])
     return with_reject_column(clean_stop_lines(once, keep=("source_file", "line_no", "file_time")))
 
 
-def accepted_lines(raw: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+def accepted_lines(raw: DataFrame) -> DataFrame:
     """Deduplicated cleaned lines that fit the ledger."""
-    return checked_lines(raw, redelivery_window).where(F.col("reject_column").isNull())
+    return checked_lines(raw).where(F.col("reject_column").isNull())

@@ -21,7 +21,7 @@ from stoplens.operators.metrics import key_metrics
 from stoplens.operators.prediction import score_requests
 from stoplens.plans.scoring import SCORED_SCHEMA
 from stoplens.sources.batches import compact, latest_batch, read_batches, read_compacted, write_batch_once
-from stoplens.streaming.intake import REDELIVERY_WINDOW, accepted_lines
+from stoplens.streaming.intake import accepted_lines
 
 KEY_METRICS_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType()) for c in ("total_stops", "total_arrests", "total_warnings", "total_drug_stops")]
@@ -55,9 +55,9 @@ def _snapshot_sink(spark: SparkSession, out_root: str,
 
 
 def start_key_metrics(spark: SparkSession, raw_lines: DataFrame, out_root: str, checkpoint: str,
-                      available_now: bool = True, redelivery_window: str = REDELIVERY_WINDOW) -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Keep the four headline metrics current; one running global aggregate."""
-    metrics = key_metrics(accepted_lines(raw_lines, redelivery_window))
+    metrics = key_metrics(accepted_lines(raw_lines))
     return _start(metrics, _snapshot_sink(spark, out_root), checkpoint, "complete", available_now)
 
 
@@ -75,13 +75,12 @@ def day_country_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_stops_by_day_country(spark: SparkSession, raw_lines: DataFrame, out_root: str, checkpoint: str,
-                               available_now: bool = True,
-                               redelivery_window: str = REDELIVERY_WINDOW) -> StreamingQuery:
+                               available_now: bool = True) -> StreamingQuery:
     """Daily counts per country; a late line updates its own day, however late.
 
     The state holds one row per (country, day), which the calendar bounds.
     """
-    counts = day_country_counts(accepted_lines(raw_lines, redelivery_window))
+    counts = day_country_counts(accepted_lines(raw_lines))
     return _start(counts, _snapshot_sink(spark, out_root), checkpoint, "complete", available_now)
 
 
@@ -90,8 +89,7 @@ def current_stops_by_day_country(spark: SparkSession, out_root: str) -> DataFram
 
 
 def start_top_drug_vehicles(spark: SparkSession, raw_lines: DataFrame, out_root: str, checkpoint: str,
-                            available_now: bool = True,
-                            redelivery_window: str = REDELIVERY_WINDOW) -> StreamingQuery:
+                            available_now: bool = True) -> StreamingQuery:
     """Running drug-stop counts per plate, kept in the distributed state store.
 
     Each trigger writes only the plates whose count changed (update mode), so
@@ -99,7 +97,7 @@ def start_top_drug_vehicles(spark: SparkSession, raw_lines: DataFrame, out_root:
     ``current_top_drug_vehicles`` ranks the latest counts.
     """
     counts = (
-        accepted_lines(raw_lines, redelivery_window)
+        accepted_lines(raw_lines)
         .where(F.col("drugs_related_stop"))
         .groupBy("vehicle_number")
         .agg(F.count(F.lit(1)).alias("stop_count"))

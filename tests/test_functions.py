@@ -21,6 +21,7 @@ from stoplens.functions import (
     pct,
     twelve_hour_time,
 )
+from stoplens.functions.parsing import flag_is_readable
 
 
 def _one(spark, expr, values, schema="v string"):
@@ -100,3 +101,9 @@ def test_fold_text_trims_unicode_space_and_lowers(spark):
     assert _one(spark, fold_text("v"), [" Speeding", "SPEEDING ", "D.U.I."]) == [
         "speeding", "speeding", "d.u.i.",
     ]
+
+
+def test_only_plain_numbers_are_flags(spark):
+    rows = spark.createDataFrame([("0d",), ("0x0p0",), ("0.0",), ("-2",), ("0e1",)], "v string")
+    got = [tuple(r) for r in rows.select(parse_flag("v"), flag_is_readable("v")).collect()]
+    assert got == [(True, False), (True, False), (False, True), (True, True), (False, True)]
