@@ -188,36 +188,40 @@ def _joined(components: DataFrame | None, edges: DataFrame) -> DataFrame:
 def _compared(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges between different components, from comparing all documents that could have one.
 
-    A document visits each larger component that has one of its rarest shared
-    n-grams. Visitors and members are dealt into blocks, every part of the ones
-    against every part of the others.
+    ``active`` has the n-grams of their whole sets that other components have too.
+    Every document lives in one block: with its component if that fills one, else
+    with documents that have the same most common n-gram. It also visits each later
+    block, other than its component's, that has one of its rarest shared n-grams.
+    Visitors are dealt into columns, each of which meets all that live in the block.
     """
-    sizes = active.groupBy("component").agg(F.count("*").alias("size"))
-    each = active.join(sizes, "component").select(
-        "node", "n", F.struct("size", "component").alias("home"), F.size("grams").alias("shared"), F.explode("grams").alias("gram"))
+    bins = max(1, active.count() // BLOCK_DOCS)
+    each = active.select("node", "n", "component", F.size("grams").alias("shared"), F.explode("grams").alias("gram"))
     seen = each.groupBy("gram").agg(F.count("*").alias("seen"))
     # Of the n-grams shared, two linked documents have one of the rarest in common.
-    most = F.first("shared") - _sure(F.first("n"), percent, SHARED_LATER) + 1
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("seen", "gram"))), F.lit(1), most)
-    kept = (each.join(seen, "gram").groupBy("node", "home").agg(rarest.alias("rare"))
-            .select("node", "home", F.explode("rare.gram").alias("gram")))
+    most = (F.first("shared") - _required(F.first("n"), percent) + 1).cast("int")
+    ranked = each.join(seen, "gram").groupBy("node", "component").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("seen", "gram"))), F.lit(1), most).alias("rare"),
+        F.max(F.struct("seen", "gram"))["gram"].alias("common"))
+    sizes = active.groupBy("component").agg(F.count("*").alias("size"))
+    full = F.col("size") >= BLOCK_DOCS
+    placed = ranked.join(sizes, "component").select(
+        "node", "rare", F.when(full, F.col("size")).otherwise(0).alias("size"), F.when(full, F.col("component")).otherwise(F.col("common")).alias("key"))
+    crowds = placed.groupBy("size", "key").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts"))
+    lives = F.struct("size", F.when((F.col("size") == 0) & (F.col("parts") == 1), F.pmod("key", F.lit(bins))).otherwise(F.col("key")).alias("key"),
+                     F.when(F.col("parts") == 1, -1).otherwise(F.pmod(F.xxhash64("node"), "parts")).alias("part"))
+    homes = placed.join(crowds, ["size", "key"]).select("node", "rare", lives.alias("home")).checkpoint()
+
+    kept = homes.select("node", "home", F.explode("rare.gram").alias("gram"))
     there = kept.select("gram", F.col("home").alias("to")).distinct()
-    visits = kept.join(there, "gram").where("to > home").select("node", "to.component").distinct()
-    hosts = visits.groupBy("component").agg(F.count("*").alias("guests")).join(sizes, "component")
-    bins = max(1, active.count() // BLOCK_DOCS)
-    small = F.col("size") + F.col("guests") <= BLOCK_DOCS
-    parts = lambda n: F.when(small, 1).otherwise(F.ceil(F.col(n) / BLOCK_DOCS)).cast("int")
-    hosts = hosts.select("component", F.when(small, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("block"),
-                         parts("size").alias("rows"), parts("guests").alias("columns"), small.alias("small"))
-    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)).cast("int"))
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    dealt = [frame.join(hosts, "component").select("node", "block", "small", F.explode(rows).alias("row"), columns.alias("columns"))
-             .select("node", "block", "small", "row", F.explode("columns").alias("column"))
-             for frame, rows, columns in ((active.select("node", "component"), own("rows"), every("columns")),
-                                          (visits, every("rows"), own("columns")))]
-    blocks = dealt[0].union(dealt[1]).distinct().join(sets.select("node", "grams"), "node")
-    return blocks.groupBy("block", "small", "row", "column").applyInPandas(
-        lambda frame: _block_edges(frame, percent), "a long, b long")
+    same = (F.col("to.size") > 0) & (F.col("to.size") == F.col("home.size")) & (F.col("to.key") == F.col("home.key"))
+    visits = kept.join(there, "gram").where((F.col("to") > F.col("home")) & ~same).select("node", F.col("to").alias("home")).distinct()
+    guests = visits.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("columns"))
+    residents = homes.join(guests, "home", "left").where("home.size = 0 or columns is not null").select(
+        "node", "home", F.explode(F.sequence(F.lit(1), F.coalesce("columns", F.lit(1)))).alias("column"))
+    visitors = visits.join(guests, "home").select(
+        "node", "home", (F.pmod(F.xxhash64("node", F.lit(1)), "columns") + 1).alias("column"))
+    blocks = residents.union(visitors).select("node", "home.*", "column").join(sets.select("node", "grams"), "node")
+    return blocks.groupBy("size", "key", "part", "column").applyInPandas(lambda frame: _block_edges(frame, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -258,7 +262,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         components = _joined(components, _blocks(sets.join(active.select("node"), "node", "left_semi"), turn, percent))
         active = _sharing(active, active, least, components)
 
-    # 3. What is left between different components.
+    # 3. What is left between different components, now by whole sets: documents
+    # that only have a long passage in common are out.
+    whole = sets.join(active.select("node"), "node", "left_semi")
+    active = _sharing(whole, active, _required(F.col("n"), percent), components)
     components = _joined(components, _compared(active, sets, percent))
 
     placed = begun.select("doc_id", "n", "node").join(components, "node", "left").select(
