@@ -168,14 +168,14 @@ def _sharing(sets: DataFrame, sizes: DataFrame, least: Column, components: DataF
 
     ``sizes`` has the size n of each whole set. Without ``components`` each document is one of its own.
     """
-    rows = sets.select("node", "grams")
-    each = rows.select("node", F.col("node").alias("component"), F.explode("grams").alias("gram"))
+    rows, own = sets.select("node", "grams"), "node"
     if components is not None:
-        each = rows.join(components, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component"), F.explode("grams").alias("gram"))
-    across = each.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    found = each.join(across.select("gram"), "gram", "left_semi").groupBy("node", "component").agg(F.collect_set("gram").alias("grams"))
-    return found.join(sizes.select("node", "n").distinct(), "node").where(F.size("grams") >= least).checkpoint()
+        rows, own = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "component"
+    each = rows.withColumn("gram", F.explode("grams")).drop("grams")
+    across = each.groupBy("gram").agg(F.min(own).alias("lo"), F.max(own).alias("hi")).where("lo <> hi")
+    found = each.join(across.select("gram"), "gram", "left_semi").groupBy(*rows.drop("grams").columns).agg(F.collect_set("gram").alias("grams"))
+    return (found.join(sizes.select("node", "n").distinct(), "node").where(F.size("grams") >= least)
+            .select("node", F.col(own).alias("component"), "n", "grams").checkpoint())
 
 
 def _joined(components: DataFrame | None, edges: DataFrame) -> DataFrame:
@@ -237,6 +237,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     checkpoint_root(spark)
     bound_batches(spark)
+    release_shuffles(spark)
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     # The sets' beginnings are made again where they are needed, which costs less than to store them.
@@ -254,6 +255,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     chosen = texts.join(F.broadcast(one) if few else one, texts["doc_id"].eqNullSafe(one["doc_id"])
                         & (texts["text_hash"] == one["text_hash"]), "left_semi")
     sets = gram_sets(chosen.select("text"), percent, words, whole=True).dropDuplicates(["node"]).checkpoint()
+    release_shuffles(spark)
     least = _sure(F.col("n"), percent, SHARED_LATER)
     first = F.slice("grams", F.lit(1), _beginning(F.col("n"), percent, SHARED_LATER))
     active, components = _sharing(sets.withColumn("grams", first), sets, least), None
@@ -261,6 +263,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     for turn in range(ROUNDS):
         components = _joined(components, _blocks(sets.join(active.select("node"), "node", "left_semi"), turn, percent))
         active = _sharing(active, active, least, components)
+        release_shuffles(spark)
 
     # 3. What is left between different components, now by whole sets: documents
     # that only have a long passage in common are out.
