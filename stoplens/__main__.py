@@ -2,6 +2,7 @@
 
     python -m stoplens top_arrest_violations /data/stops
     python -m stoplens clean_stop_lines /data/stops --out /warehouse/clean_lines
+    python -m stoplens run_sql_text /data/stops --sql "SELECT count(*) FROM traffic_stops"
 
 Without ``--out`` the first rows are shown; with it the whole result is
 written as Parquet to a new folder (the command refuses an existing one).
@@ -32,9 +33,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the full result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master, for example local[8]")
+    parser.add_argument("--sql", help="for run_sql_text: the query, over the table traffic_stops")
     args = parser.parse_args(argv)
+    if args.sql and args.query != "run_sql_text":
+        parser.error("--sql goes with run_sql_text")
     spark = build_session(args.master)
-    result = getattr(dataset, args.query)(spark, args.data_dir)
+    given = {"sql_text": args.sql} if args.sql else {}
+    result = getattr(dataset, args.query)(spark, args.data_dir, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -22,6 +22,14 @@ ORDER BY arrest_rate DESC, violation
 LIMIT 5
 """
 
+# Another: what searches looked for, and whether drugs were involved.
+SEARCH_SQL = """
+SELECT search_type, drugs_related_stop, COUNT(*) AS stops
+FROM traffic_stops
+WHERE search_conducted
+GROUP BY search_type, drugs_related_stop
+"""
+
 
 def ledger_sql(spark: SparkSession, ledger: DataFrame, sql_text: str) -> DataFrame:
     """Run Spark SQL text with the ledger registered under its table names."""

@@ -10,10 +10,9 @@ target, each holding a small value-to-count map), with map-side partial
 aggregation, so a plate that appears in a third of all stops becomes a few
 rows per task before it is shuffled. Requests then join that aggregate.
 
-When the requests carry few distinct key combinations (checked by counting
-them first), those keys are broadcast and filter the ledger during its scan,
-so only matching stops are aggregated; beyond ``BROADCAST_KEY_LIMIT`` the whole
-ledger is aggregated as above and joined by shuffle.
+A semi-join keeps the combinations that requests carry. Where their keys are
+small enough to broadcast, Spark moves it below the aggregate, so that only
+matching stops are aggregated.
 """
 
 from __future__ import annotations
@@ -106,28 +105,19 @@ def match_history(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return _keyed(ledger).join(wanted, MATCH_KEYS, "left_semi").select(*LEDGER_COLUMNS)
 
 
-# Most distinct request key combinations that are broadcast to filter the
-# ledger scan (about 100 bytes each).
-BROADCAST_KEY_LIMIT = 200_000
-
-
 def match_statistics(history: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Per key combination: matches, most common outcome and violation.
 
-    With ``requests``, only key combinations some request carries are kept;
-    the request keys filter the history by broadcast when their number is
-    within ``BROADCAST_KEY_LIMIT``.
+    With ``requests``, only key combinations some request carries are kept.
     """
-    keyed = _keyed(history)
-    if requests is not None:
-        wanted = _keyed(requests).select(*MATCH_KEYS).distinct()
-        if wanted.count() <= BROADCAST_KEY_LIMIT:
-            keyed = keyed.join(F.broadcast(wanted), MATCH_KEYS, "left_semi")
-    return keyed.groupBy(*MATCH_KEYS).agg(
+    stats = _keyed(history).groupBy(*MATCH_KEYS).agg(
         F.count(F.lit(1)).alias("match_count"),
         F.mode("stop_outcome", True).alias("_mode_outcome"),
         F.mode("violation", True).alias("_mode_violation"),
     )
+    if requests is None:
+        return stats
+    return stats.join(_keyed(requests).select(*MATCH_KEYS), MATCH_KEYS, "left_semi")
 
 
 def predict_from(requests: DataFrame, stats: DataFrame, id_col: str = "request_id") -> DataFrame:

@@ -8,9 +8,12 @@ Jobs that also write tables put them in a fresh folder from ``work_dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplens.operators import (
+    accountability,
     adhoc,
     approx,
     classifiers,
@@ -29,9 +32,11 @@ from stoplens.plans.ingest import REJECT_SCHEMA
 from stoplens.schema import LEDGER_SCHEMA
 from stoplens.session import work_dir
 from stoplens.sources import fs
-from stoplens.sources.tables import VersionedTable, read_table
+from stoplens.sources.tables import VersionedTable, read_table, write_result
 from stoplens.streaming import incremental, intake, live
 
+log = logging.getLogger(__name__)
+
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_ledger")
@@ -117,6 +122,25 @@ def adhoc_ledger_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return adhoc.ledger_sql(spark, ledger(spark, data_dir), adhoc.SAMPLE_SQL)
 
 
+def run_sql_text(spark: SparkSession, data_dir: str, sql_text: str = adhoc.SEARCH_SQL) -> DataFrame:
+    """Any SQL text over the folder's ledger, as the table traffic_stops."""
+    return adhoc.ledger_sql(spark, ledger(spark, data_dir), sql_text)
+
+
+def search_disparity_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accountability.search_disparity_by_race(ledger(spark, data_dir))
+
+
+def public_stop_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The released stops, as written to their own table in a work folder."""
+    out = fs.join(work_dir(spark, "public_stop_release"), "released")
+    stops = ledger(spark, data_dir)
+    released = spark.read.parquet(write_result(spark, accountability.public_stop_release(stops), out))
+    kept = released.count()
+    log.info("public release: %d stops released, %d withheld", kept, stops.count() - kept)
+    return released
+
+
 # The twenty insight reports.
 
 

@@ -4,7 +4,8 @@ A table lives under one root folder. Each version is a complete Parquet folder
 ``v<number>`` that counts once Spark's job commit has written its ``_SUCCESS``
 marker. Readers take the highest committed version, so
 
-* an append adds files to the current version in one job commit;
+* an append writes its own folder ``v<number>-<append>`` beside the current
+  version, which counts, whole, once it has its own ``_SUCCESS`` marker;
 * a replacement writes a whole new version; the previous content stays
   readable until the new version commits, and a failed job leaves the table
   as it was (its half-written folder never gets a marker).
@@ -68,14 +69,23 @@ class VersionedTable:
         numbers = self._all_numbers()
         return (max(numbers) + 1) if numbers else 1
 
-    def read(self) -> DataFrame:
-        """The committed content, as of the moment this is called."""
-        return self.spark.read.schema(self.schema).parquet(self.current_path())
+    def read(self, version: str | None = None) -> DataFrame:
+        """The committed content, as of now, of the current version or an earlier one's path."""
+        current = version or self.current_path()
+        added = [f for f in self._appends(current) if fs.exists(self.spark, fs.join(f, "_SUCCESS"))]
+        return self.spark.read.schema(self.schema).parquet(current, *added)
 
-    def append(self, df: DataFrame) -> None:
-        """Add rows to the current version in one job commit."""
+    def _appends(self, version: str) -> list[str]:
+        prefix = version.rsplit("/", 1)[-1] + "-"
+        return [fs.join(self.root, n) for n in fs.list_children(self.spark, self.root) if n.startswith(prefix)]
+
+    def append(self, df: DataFrame) -> str:
+        """Add rows to the current version, all or none; returns their folder."""
         self.create_if_missing()
-        self._conform(df).write.mode("append").parquet(self.current_path())
+        current = self.current_path()
+        target = f"{current}-{len(self._appends(current)) + 1:08d}"
+        self._conform(df).write.mode("errorifexists").parquet(target)
+        return target
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as a new version; it becomes current when it commits."""

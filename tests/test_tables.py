@@ -23,7 +23,7 @@ def test_append_and_replace(spark, scratch):
     assert [r.id for r in table.read().collect()] == [9]
     assert table.current_path() != before
     # The previous version is still there and readable.
-    assert spark.read.parquet(before).count() == 3
+    assert table.read(before).count() == 3
 
 
 def test_failed_replace_leaves_table_unchanged(spark, scratch):
@@ -38,3 +38,15 @@ def test_failed_replace_leaves_table_unchanged(spark, scratch):
     assert [r.id for r in table.read().collect()] == [1]
     table.replace(spark.createDataFrame([(2, "b")], SCHEMA))
     assert [r.id for r in table.read().collect()] == [2]
+
+
+def test_failed_append_leaves_table_unchanged(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", SCHEMA)
+    table.append(spark.createDataFrame([(1, "a")], SCHEMA))
+    failing = spark.range(0, 8, 1, 8).select(
+        "id", F.when(F.col("id") < 7, F.lit("ok")).otherwise(F.raise_error(F.lit("boom"))).alias("name"))
+    with pytest.raises(Exception):
+        table.append(failing)
+    assert [r.id for r in table.read().collect()] == [1]
+    table.append(spark.createDataFrame([(2, "b")], SCHEMA))
+    assert sorted(r.id for r in table.read().collect()) == [1, 2]
