@@ -10,7 +10,7 @@ from stoplens.functions.parsing import (
     parse_time,
 )
 from stoplens.functions.rates import count_true, pct
-from stoplens.functions.text import fold_text, long_date, twelve_hour_time
+from stoplens.functions.text import fold_text, long_date, twelve_hour_time, utc_day
 
 __all__ = [
     "count_true",
@@ -25,4 +25,5 @@ __all__ = [
     "parse_time",
     "pct",
     "twelve_hour_time",
+    "utc_day",
 ]

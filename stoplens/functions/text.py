@@ -25,3 +25,8 @@ def long_date(d: Column | str) -> Column:
     """A date as English 'Month dd, yyyy' (2020-01-05 -> January 05, 2020)."""
     c = F.col(d) if isinstance(d, str) else d
     return F.date_format(c, "MMMM dd, yyyy")
+
+
+def utc_day(t: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))

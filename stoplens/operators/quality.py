@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stoplens.functions import count_true, fold_text
+from stoplens.functions import count_true, fold_text, utc_day
 from stoplens.operators.cleaning import clean_stop_lines
 from stoplens.schema import DATA_COLUMNS, LEDGER_COLUMNS
 
@@ -51,6 +51,27 @@ def spelling_variants(ledger: DataFrame) -> DataFrame:
     )
 
 
+def unify_spellings(ledger: DataFrame) -> DataFrame:
+    """The ledger with one spelling for values that differ only in case or outer white space.
+
+    The most frequent exact text wins, on a tie the lowest. Each column is
+    counted by value first, and only the values to be replaced are joined back.
+    """
+    unified = ledger
+    for name in [*CATEGORY_COLUMNS, "vehicle_number"]:
+        alike = Window.partitionBy(fold_text("_old")).orderBy(F.desc("_stops"), "_old")
+        changes = (
+            ledger.where(F.col(name).isNotNull())
+            .groupBy(F.col(name).alias("_old"))
+            .agg(F.count(F.lit(1)).alias("_stops"))
+            .select("_old", F.first("_old").over(alike).alias("_new"))
+            .where("_old <> _new")
+        )
+        unified = unified.join(changes, F.col(name) == F.col("_old"), "left").withColumn(
+            name, F.coalesce("_new", name)).drop("_old", "_new")
+    return unified.select(*LEDGER_COLUMNS)
+
+
 def duplicate_stops(ledger: DataFrame) -> DataFrame:
     """Sets of ledger rows equal in all 14 data columns (nulls equal).
 
@@ -86,12 +107,10 @@ def dedupe_ledger_rows(ledger: DataFrame) -> DataFrame:
 def arrival_lag_by_country(raw: DataFrame, late_days: int = 14) -> DataFrame:
     """Days between a stop and its file landing, per cleaned country.
 
-    The landing day is the UTC calendar date of ``file_time``, computed from
-    epoch seconds so that it does not depend on the session time zone.
+    The landing day is the UTC calendar date of ``file_time``.
     """
     lines = clean_stop_lines(raw, keep=("file_time",)).where(F.col("stop_date").isNotNull())
-    landed = F.date_from_unix_date(F.floor(F.unix_seconds("file_time") / 86400).cast("int"))
-    lagged = lines.select("country_name", F.datediff(landed, "stop_date").alias("lag_days"))
+    lagged = lines.select("country_name", F.datediff(utc_day("file_time"), "stop_date").alias("lag_days"))
     return (
         lagged.groupBy("country_name")
         .agg(

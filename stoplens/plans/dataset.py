@@ -19,6 +19,7 @@ from stoplens.operators import (
     classifiers,
     cleaning,
     metrics,
+    patterns,
     prediction,
     profiling,
     quality,
@@ -275,6 +276,17 @@ def arrival_lag_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lag_by_country(raw_log(spark, data_dir))
 
 
+# Patterns in the ledger.
+
+
+def unusual_stop_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.unusual_stop_days(ledger(spark, data_dir))
+
+
+def arrest_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.arrest_patterns(ledger(spark, data_dir))
+
+
 # Load jobs, run against a writable copy of the folder's ledger.
 
 
@@ -293,7 +305,13 @@ def rebuild_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintenance.dedupe_ledger(working_ledger(spark, data_dir, "dedupe_ledger"))
+    table = working_ledger(spark, data_dir, "dedupe_ledger", seed=False)
+    return maintenance.dedupe_ledger(table, ledger(spark, data_dir))
+
+
+def unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = working_ledger(spark, data_dir, "unify_spellings", seed=False)
+    return maintenance.unify_spellings(table, ledger(spark, data_dir))
 
 
 def publish_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,3 +467,10 @@ def streaming_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "streaming_late_drop")
     _run(live.start_closed_day_counts(spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint")))
     return live.closed_day_counts(spark, work)
+
+
+def closed_day_counts_by_allowance(spark: SparkSession, data_dir: str, allowance_days: int = 14) -> DataFrame:
+    work = work_dir(spark, "closed_day_counts_by_allowance")
+    _run(live.start_closed_day_counts(
+        spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint"), allowance_days))
+    return live.closed_day_totals(spark, work)

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stoplens.functions import count_true
-from stoplens.operators.cleaning import clean_stop_lines, with_reject_column
+from stoplens.functions import count_true, utc_day
 from stoplens.operators.metrics import key_metrics
 from stoplens.operators.prediction import score_requests
 from stoplens.plans.scoring import SCORED_SCHEMA
+from stoplens.sources import fs
 from stoplens.sources.batches import compact, latest_batch, read_batches, read_compacted, write_batch_once
-from stoplens.streaming.intake import accepted_lines
+from stoplens.streaming.intake import accepted_lines, checked_lines
 
 KEY_METRICS_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType()) for c in ("total_stops", "total_arrests", "total_warnings", "total_drug_stops")]
@@ -35,6 +35,9 @@ DAY_COUNTRY_SCHEMA = T.StructType(
         T.StructField("drug_stops", T.LongType()),
     ]
 )
+# Where running day counts are kept until their days close, and the last landing day seen for each.
+RUNNING_DAYS = "running"
+RUNNING_SCHEMA = T.StructType([*DAY_COUNTRY_SCHEMA.fields, T.StructField("landed", T.DateType())])
 TOP_VEHICLES_SCHEMA = T.StructType(
     [T.StructField("vehicle_number", T.StringType()), T.StructField("stop_count", T.LongType())]
 )
@@ -146,46 +149,58 @@ def scored_requests(spark: SparkSession, out_root: str) -> DataFrame:
     return read_batches(spark, out_root, SCORED_SCHEMA)
 
 
-# Allowed lateness before a day is closed, in days.
+# Days after which a day is closed.
 LATE_ALLOWANCE_DAYS = 7
 
 
 def start_closed_day_counts(spark: SparkSession, raw_lines: DataFrame, out_root: str, checkpoint: str,
                             allowance_days: int = LATE_ALLOWANCE_DAYS,
                             available_now: bool = True) -> StreamingQuery:
-    """Daily counts per country, emitted once a day is closed.
+    """Daily counts per country, written once, when the day is closed.
 
-    A day closes when the newest stop date seen is ``allowance_days`` past
-    it; lines for a closed day arriving afterwards are dropped, which keeps
-    the state to the open days only. Redelivered copies (equal file, line and
-    stop date) are dropped while their day is open.
+    A day closes when a file lands more than ``allowance_days`` after it. Lines
+    that land later than that are dropped and counted, as are those without a
+    date. Only landing times close days, so a stop dated in the future by
+    mistake closes nothing. The state holds one row per (country, day).
     """
-    cleaned = with_reject_column(clean_stop_lines(raw_lines, keep=("source_file", "line_no")))
-    timed = (
-        cleaned.where(F.col("reject_column").isNull() & F.col("stop_date").isNotNull())
-        .withColumn("_event", F.col("stop_date").cast("timestamp"))
-        .withWatermark("_event", f"{allowance_days} days")
-        .dropDuplicates(["source_file", "line_no", "_event"])
-    )
+    landed = utc_day("file_time")
+    fits = F.col("reject_column").isNull()
+    on_time = fits & (F.datediff(landed, "stop_date") <= allowance_days)
     counts = (
-        timed.groupBy(F.window("_event", "1 day"), "country_name")
+        checked_lines(raw_lines)
+        .groupBy(F.when(on_time, F.col("country_name")).alias("country_name"),
+                 F.when(on_time, F.col("stop_date")).alias("stop_date"))
         .agg(
-            F.count(F.lit(1)).alias("stops"),
-            count_true("is_arrested").alias("arrests"),
-            count_true("drugs_related_stop").alias("drug_stops"),
-        )
-        .select(
-            "country_name",
-            F.to_date(F.col("window.start")).alias("stop_date"),
-            "stops", "arrests", "drug_stops",
+            count_true(fits).alias("stops"),
+            count_true(fits & F.col("is_arrested")).alias("arrests"),
+            count_true(fits & F.col("drugs_related_stop")).alias("drug_stops"),
+            F.max(landed).alias("landed"),
         )
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, batch, out_root, batch_id)
+        write_batch_once(spark, batch, fs.join(out_root, RUNNING_DAYS), batch_id)
+        days = latest_batch(spark, fs.join(out_root, RUNNING_DAYS), RUNNING_SCHEMA)
+        newest = F.lit(days.agg(F.max("landed")).first()[0]).cast("date")
+        written = closed_day_counts(spark, out_root).select("stop_date").distinct()
+        closed = days.where(F.datediff(newest, "stop_date") > allowance_days).join(written, "stop_date", "left_anti")
+        write_batch_once(spark, closed.select(*DAY_COUNTRY_SCHEMA.names), out_root, batch_id)
 
-    return _start(counts, sink, checkpoint, "append", available_now)
+    return _start(counts, sink, checkpoint, "complete", available_now)
 
 
 def closed_day_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The days closed so far, per country."""
     return read_batches(spark, out_root, DAY_COUNTRY_SCHEMA)
+
+
+def closed_day_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """The days closed so far, over all countries."""
+    return closed_day_counts(spark, out_root).groupBy("stop_date").agg(
+        *(F.sum(c).alias(c) for c in ("stops", "arrests", "drug_stops")))
+
+
+def late_line_count(spark: SparkSession, out_root: str) -> int:
+    """Lines dropped so far because their day was closed or they have no date."""
+    days = latest_batch(spark, fs.join(out_root, RUNNING_DAYS), RUNNING_SCHEMA)
+    return days.where(F.col("stop_date").isNull()).agg(F.coalesce(F.sum("stops"), F.lit(0))).first()[0]

@@ -112,6 +112,23 @@ def test_live_metrics_after_restart(spark, scratch, intake_dir):
     assert [tuple(r) for r in live.current_top_drug_vehicles(spark, top, k=3).collect()] == top_rows
 
 
+def test_days_close_by_landing_time_and_late_lines_are_counted(spark, scratch, intake_dir):
+    # Made-up deliveries: one stop is dated 2099 by mistake, one lands on the last day allowed, one a day too late.
+    out, ckpt = os.path.join(scratch, "closed"), os.path.join(scratch, "closed-ckpt")
+
+    def deliver(name, landed, days):
+        landed = datetime.datetime(2021, 3, landed, 23, 30, tzinfo=datetime.timezone.utc)
+        _land(intake_dir, name, [_line(name, i, landed, day, "Citation", "False", "True", "P1") for i, day in enumerate(days)])
+        live.start_closed_day_counts(spark, intake.raw_stream(spark, intake_dir), out, ckpt, 7).awaitTermination()
+        return sorted((str(r.stop_date), r.stops, r.drug_stops) for r in live.closed_day_totals(spark, out).collect())
+
+    assert deliver("a.parquet", 2, ["2021-03-01", "2099-01-01", "2021-03-02"]) == []
+    assert deliver("b.parquet", 8, ["2021-03-01", None]) == []
+    assert deliver("c.parquet", 9, ["2021-03-01", "2021-03-09"]) == [("2021-03-01", 2, 2)]
+    assert deliver("d.parquet", 10, ["2021-03-01"]) == [("2021-03-01", 2, 2), ("2021-03-02", 1, 1)]
+    assert live.late_line_count(spark, out) == 3
+
+
 def test_request_scoring_stream_equals_batch(spark, scratch):
     ledger, requests, choices = boundary_ledger(spark), boundary_requests(spark), form_choices(spark)
     folder = os.path.join(scratch, "requests")
