@@ -5,6 +5,10 @@ predicts the word there. Its log-probabilities, summed over all words of a
 text, are the text's pseudo-likelihood. The network is trained on the corpus
 itself: every task trains on its own documents, with a share of the words
 masked as targets, and the tasks' weights are averaged.
+
+Words that are common enough to learn from have weights of their own; how many
+these are grows with the corpus. The rest share buckets, and within its bucket
+each word is as likely as its own count in the corpus says.
 """
 
 from __future__ import annotations
@@ -17,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplens.llm.texts import TextBlock, bound_batches, text_blocks
+from stoplens.llm.texts import TextBlock, bound_batches, mix, text_blocks
+from stoplens.session import checkpoint_root
 
-CLASS_SIZE = 64
-COMMON_WORDS = 56 * CLASS_SIZE
-RARE_BUCKETS = 8 * CLASS_SIZE
-WORDS = COMMON_WORDS + RARE_BUCKETS
-CLASSES = WORDS // CLASS_SIZE
+# Every word found this often is known by name, and in any case so many of the commonest.
+KNOWN_FROM = 1000
+LEAST_KNOWN = 3584
+RARE_BUCKETS = 512
 WIDTH = 24
 OFFSETS = (-2, -1, 1, 2)
 MASKED = 0.15
@@ -54,41 +58,56 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def class_size(words: int) -> int:
+    """Words in a class: about as many as there are classes, which keeps predictions cheap."""
+    size = 64
+    while size * size < words:
+        size *= 2
+    return size
+
+
 @dataclass
 class WindowNetwork:
-    """Weights of the network, with the hashes (sorted) and numbers of the words it knows by name."""
+    """Weights of the network, with the hashes (sorted) and numbers of the words it knows by name.
+
+    The numbers after those of the known words are the buckets of all others.
+    """
 
     hashes: np.ndarray
     numbers: np.ndarray
+    rare: np.ndarray      # how often the corpus has words of each bucket, plus one for words it doesn't have
     context: np.ndarray   # for each offset and word, what it adds to the hidden layer
     classes: np.ndarray   # hidden layer to word classes, last row: bias
     members: np.ndarray   # hidden layer to each word within its class, last column: bias
 
     @classmethod
-    def start(cls, words: np.ndarray, counts: np.ndarray, rare: float) -> WindowNetwork:
-        """Begins by predicting each word as often as the corpus has it."""
+    def start(cls, words: np.ndarray, counts: np.ndarray, rare: np.ndarray) -> WindowNetwork:
+        """Begins by predicting each word and bucket as often as the corpus has it."""
         order = np.argsort(words)
-        share = np.full(WORDS, rare / RARE_BUCKETS + 1.0)
-        share[: len(counts)] += counts
-        share = (share / share.sum()).reshape(CLASSES, CLASS_SIZE)
+        share = np.concatenate([counts, rare])
+        size = len(share)
+        share = (share / share.sum()).reshape(-1, class_size(size))
         random = np.random.default_rng(7)
-        members = random.normal(0, 0.05, (WORDS, WIDTH + 1)).astype(np.float32)
+        members = random.normal(0, 0.05, (size, WIDTH + 1)).astype(np.float32)
         members[:, -1] = np.log(share / share.sum(1, keepdims=True)).ravel()
-        classes = random.normal(0, 0.05, (WIDTH + 1, CLASSES)).astype(np.float32)
+        classes = random.normal(0, 0.05, (WIDTH + 1, len(share))).astype(np.float32)
         classes[-1] = np.log(share.sum(1))
-        context = random.normal(0, 0.1, (len(OFFSETS), WORDS + 1, WIDTH)).astype(np.float32)
-        return cls(words[order], order, context, classes, members)
+        context = random.normal(0, 0.1, (len(OFFSETS), size + 1, WIDTH)).astype(np.float32)
+        return cls(words[order], order, rare, context, classes, members)
 
     def weights(self) -> list[np.ndarray]:
         return [self.context, self.classes, self.members]
 
-    def read(self, block: TextBlock) -> np.ndarray:
-        """Each word's number; words not known by name share buckets."""
-        found = block.word_hashes()
+    def with_weights(self, weights: list[np.ndarray]) -> WindowNetwork:
+        return WindowNetwork(self.hashes, self.numbers, self.rare, *weights)
+
+    def read(self, found: np.ndarray) -> np.ndarray:
+        """The number of each hashed word; words not known by name share buckets."""
+        buckets = len(self.hashes) + found.view(np.int64) % len(self.rare)
         if not len(self.hashes):
-            return COMMON_WORDS + (found % np.uint64(RARE_BUCKETS)).astype(np.int64)
+            return buckets
         at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == found, self.numbers[at], COMMON_WORDS + (found % np.uint64(RARE_BUCKETS)).astype(np.int64))
+        return np.where(self.hashes[at] == found, self.numbers[at], buckets)
 
     def around(self, words: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The words beside each position; beyond the text's ends there is a blank."""
@@ -96,14 +115,16 @@ class WindowNetwork:
         for k, off in enumerate(OFFSETS):
             there = np.clip(at + off, 0, len(words) - 1)
             inside = (there == at + off) & (owners[there] == owners[at])
-            beside[k] = np.where(inside, words[there], WORDS)
+            beside[k] = np.where(inside, words[there], len(self.members))
         return beside
 
     def predict(self, beside: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probability of each target word between its neighbours; learns from them if ``rate`` is above 0."""
-        order = np.argsort(target // CLASS_SIZE)
+        n_classes = self.classes.shape[1]
+        size = len(self.members) // n_classes
+        order = np.argsort(target // size)
         beside, target = beside[:, order], target[order]
-        n, of = len(target), target // CLASS_SIZE
+        n, of = len(target), target // size
         hidden = np.ones((n, WIDTH + 1), np.float32)
         hidden[:, :-1] = np.tanh(sum(self.context[k][beside[k]] for k in range(len(OFFSETS))))
         scores = np.exp(hidden @ self.classes)
@@ -114,13 +135,13 @@ class WindowNetwork:
             scores[rows, of] -= 1
             back = scores @ self.classes.T
             self.classes -= rate * (hidden.T @ scores)
-        bounds = np.searchsorted(of, np.arange(CLASSES + 1))
+        bounds = np.searchsorted(of, np.arange(n_classes + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             lo, hi = bounds[c], bounds[c + 1]
-            own = self.members[c * CLASS_SIZE : (c + 1) * CLASS_SIZE]
+            own = self.members[c * size : (c + 1) * size]
             within = np.exp(hidden[lo:hi] @ own.T)
             within /= within.sum(1, keepdims=True)
-            hit = rows[: hi - lo], target[lo:hi] - c * CLASS_SIZE
+            hit = rows[: hi - lo], target[lo:hi] - c * size
             found[lo:hi] += np.log(within[hit])
             if rate:
                 within[hit] -= 1
@@ -129,8 +150,9 @@ class WindowNetwork:
         if rate:
             back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
             for k in range(len(OFFSETS)):
-                for j in range(WIDTH):
-                    self.context[k][:, j] -= rate * np.bincount(beside[k], back[:, j], WORDS + 1)
+                seen, at = np.unique(beside[k], return_inverse=True)
+                step = np.stack([np.bincount(at, back[:, j], len(seen)) for j in range(WIDTH)], 1)
+                self.context[k][seen] -= rate * step
         out = np.empty(n, np.float32)
         out[order] = found
         return out
@@ -140,11 +162,11 @@ def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rate: float) ->
     """One round over all documents: each task's weights, averaged by the words it learned from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(network.hashes, network.numbers, *(w.copy() for w in network.weights()))
+        own = network.with_weights([w.copy() for w in network.weights()])
         random, learned = np.random.default_rng(turn), 0
         for batch in batches:
             for _, _, block in text_blocks(batch, "text", lower=True):
-                words, owners = own.read(block), block.owners()
+                words, owners = own.read(block.word_hashes()), block.owners()
                 masked = np.flatnonzero(random.random(len(words)) < MASKED)
                 random.shuffle(masked)
                 for at in range(0, len(masked), BATCH // 16):
@@ -162,43 +184,83 @@ def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rate: float) ->
         return network
     cuts = np.cumsum([w.size for w in network.weights()])[:-1]
     fresh = [part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(total / n, cuts), network.weights(), strict=True)]
-    return WindowNetwork(network.hashes, network.numbers, *fresh)
+    return network.with_weights(fresh)
+
+
+@dataclass
+class MaskedModel:
+    """A trained network, and how often the corpus has each word (by its hash)."""
+
+    network: WindowNetwork
+    counts: DataFrame
+    unseen: float   # what a word that the corpus doesn't have counts as
+
+
+def _start(counts: DataFrame) -> tuple[WindowNetwork, float]:
+    """An untrained network for the counted words, and the count of an unseen word."""
+    n, word = F.col("n"), F.col("word")
+    known = counts.where(n >= KNOWN_FROM).toPandas()
+    if len(known) < LEAST_KNOWN:
+        known = counts.orderBy(n.desc(), word).limit(LEAST_KNOWN).toPandas()
+    known = known.sort_values(["n", "word"], ascending=[False, True])
+    words, often = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+    buckets = RARE_BUCKETS + -(len(words) + RARE_BUCKETS) % class_size(len(words) + RARE_BUCKETS)
+    rest = counts
+    if len(words):
+        rest = counts.where((n < int(often[-1])) | ((n == int(often[-1])) & (word > int(words[-1]))))
+    sums = rest.groupBy(F.pmod(word, F.lit(buckets)).alias("bucket")).agg(F.sum(n).alias("n"), F.count("*").alias("words")).toPandas()
+    rare = np.ones(buckets)
+    rare[sums["bucket"].to_numpy(np.int64)] += sums["n"].to_numpy(np.int64)
+    return WindowNetwork.start(words.view(np.uint64), often, rare), min(1.0, buckets / max(1, sums["words"].sum()))
 
 
-def train(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate: float = 0.01) -> WindowNetwork:
-    """A network trained on all texts. Its size is fixed, whatever the size of the corpus."""
+def train(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate: float = 0.01) -> MaskedModel:
+    """A model trained on all texts. Its network has weights for every word that is common enough."""
     bound_batches(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(docs[text_column].alias("text"))
-    counts = word_counts(texts)
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    every = counts.agg(F.sum("n")).first()[0] or 0
-    network = WindowNetwork.start(common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(), every - common["n"].sum())
+    counts = word_counts(texts).checkpoint()
+    network, unseen = _start(counts)
     for turn in range(rounds):
         network = _trained(texts, network, turn, rate / (1 + turn))
-    return network
+    return MaskedModel(network, counts, unseen)
 
 
-def score(docs: DataFrame, network: WindowNetwork, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Summed and mean log-probability of the words of each whole text.
 
     A null text or one without words has sum 0 and no mean. Repeated rows stay,
     other columns are ignored.
     """
     bound_batches(docs.sparkSession)
+    network = model.network
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with what the network says, and one for each rare word in it."""
         for batch in batches:
             for at, to, block in text_blocks(batch, "text", lower=True):
-                words, owners = network.read(block), block.owners()
+                hashes, owners = block.word_hashes(), block.owners()
+                words = network.read(hashes)
                 found = np.zeros(len(words))
                 for k in range(0, len(words), 4 * BATCH):
                     part = np.arange(k, min(k + 4 * BATCH, len(words)))
                     found[part] = network.predict(network.around(words, owners, part), words[part])
-                n = np.diff(block.first)
+                rare = np.flatnonzero(words >= len(network.hashes))
+                found[rare] -= np.log(network.rare)[words[rare] - len(network.hashes)]
+                rows = batch.column("row")[at:to].to_numpy()
                 sums = np.bincount(owners, found, len(block)).astype(float)
+                texts = batch.column("doc_id")[at:to], pa.array(np.diff(block.first).astype(np.int64)), pa.array(sums)
+                # The texts' own rows look up a random word, so that they are dealt evenly.
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[at:to], pa.array(n.astype(np.int64)), pa.array(sums),
-                     pa.array(sums / np.maximum(n, 1), mask=n == 0)], ["doc_id", "n_words", "log_prob", "mean_log_prob"])
+                    [pa.array(np.concatenate([rows, rows[owners[rare]]])),
+                     pa.array(np.concatenate([mix(rows.astype(np.uint64)), hashes[rare]]).view(np.int64)),
+                     *(pa.concat_arrays([x, pa.nulls(len(rare), x.type)]) for x in texts)],
+                    ["row", "word", "doc_id", "n_words", "log_prob"])
 
-    narrow = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
-    return narrow.mapInArrow(run, "doc_id long, n_words long, log_prob double, mean_log_prob double")
+    narrow = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].cast("long").alias("doc_id"),
+                         docs[text_column].alias("text"))
+    parts = narrow.mapInArrow(run, "row long, word long, doc_id long, n_words long, log_prob double")
+    own = F.coalesce("log_prob", F.log("n"), F.lit(float(np.log(model.unseen))))
+    return (parts.join(model.counts.hint("shuffle_hash"), "word", "left")
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(own).alias("log_prob"))
+            .select("doc_id", "n_words", "log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words")).alias("mean_log_prob")))

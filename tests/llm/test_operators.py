@@ -157,3 +157,22 @@ def test_words_in_order_score_above_shuffled_ones(spark):
     mixed = [" ".join(random_.sample(t.split(), 60)) for t in texts[:20]]
     assert min(mean(texts[:20])) > max(mean(mixed))
     assert mean([None, " "]) == [None, None]
+
+
+def test_words_count_as_often_as_the_corpus_has_them(spark):
+    # Made-up words: 4,000 common ones, 2,000 found twice each, and some that the corpus doesn't have.
+    texts = [" ".join(f"common{k}" for k in range(i % 40 * 100, i % 40 * 100 + 100)) for i in range(200)]
+    texts += [" ".join(f"rare{k}" for k in range(i % 20 * 100, i % 20 * 100 + 100)) for i in range(40)]
+    model = masked_lm.train(frame(spark, texts), rounds=0)
+    asked = [texts[0], texts[3900 // 100], texts[200], " ".join(f"unseen{k}" for k in range(100)), texts[200]]
+    common, last, rare, unseen, again = (
+        r.mean_log_prob for r in masked_lm.score(frame(spark, asked), model).orderBy("doc_id").collect())
+    total = 200 * 100 + 40 * 100
+    assert [common, last, rare] == pytest.approx([np.log(5 / total), np.log(5 / total), np.log(2 / total)], abs=0.3)
+    assert unseen < rare - 1 and again == pytest.approx(rare)
+
+
+def test_known_words_grow_with_the_corpus(spark):
+    counts = spark.range(9000).select(F.xxhash64("id").alias("word"), F.when(F.col("id") < 8000, 1000).otherwise(3).cast("long").alias("n"))
+    network, _ = masked_lm._start(counts)
+    assert len(network.hashes) == 8000 and network.rare.sum() == len(network.rare) + 3000
