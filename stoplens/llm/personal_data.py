@@ -28,20 +28,33 @@ _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,18}+(?![\x20-]?[0-9])"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# Anything of letters, digits, - and _ that has a digit and at least six characters.
-_MAYBE_SECRET = r"(?<![\p{L}\p{N}_.@+-])(?=[A-Za-z0-9_-]{6})[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+(?![\p{L}\p{N}.@])"
-
 _SECRET_WORDS = "password|passwd|passwort|passphrase|pwd|token|secret|key|apikey|api_key|access_key|auth|bearer|credential|login|pin"
+
+# Parts of letters, digits, - and _, joined by single full stops, with at least six
+# characters besides these; a full stop at the end belongs to the sentence. The
+# string needs a digit, or else a word like "password" before it.
+_BEGIN = r"(?<![\p{L}\p{N}_@+-])(?<![A-Za-z0-9_-]\.)(?=(?:\.?[A-Za-z0-9_-]){6})"
+_DIGIT = r"(?:\.?[A-Za-z_-])*+\.?[0-9]"
+_PARTS = r"[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)*+(?![\p{L}\p{N}@])"
+_WITH_DIGIT = rf"{_BEGIN}(?={_DIGIT}){_PARTS}"
+_ANNOUNCED = rf"{_BEGIN}(?!{_DIGIT})(?<=(?i:{_SECRET_WORDS})[\"']?\s{{0,2}}(?:[=:]|is|was)?\s{{0,2}}[\"']?){_PARTS}"
+_WORD = "^[A-Z]?[a-z]+$"
+_IS = rf"(?:{_SECRET_WORDS})\s+(?:is|was)\s+[\"']?$"
+
 _PLAIN_WORDS = "version|page|chapter|figure|table|section|part|line|no|number|year|isbn|doi|order|item|size|model"
 LABELERS = ("shape", "word", "assigned", "mixed", "length")
 FEATURES = ("letters", "runs", "size", "before", "near")
 
 
+def _no_spans() -> Column:
+    return F.expr("CAST(array() AS array<struct<start: int, end: int, hit: string, before: string>>)")
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches as (start, end, hit, before): code points, end exclusive; before: what leads up to it."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
-    none = F.expr("CAST(array() AS array<struct<start: int, end: int, hit: string, before: string>>)")
+    none = _no_spans()
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -81,12 +94,12 @@ def _runs(hit: Column) -> Column:
 def votes(span: Column) -> dict[str, Column]:
     """Each labeler's opinion of a candidate: true (secret), false, or null for none."""
     hit, before = span["hit"], F.lower(span["before"])
-    known = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|sk|pk|xox[abp])[_-][A-Za-z0-9_-]{16,}|(?:[0-9a-f]{2}){8,}|[0-9A-F]{16,})$"
+    known = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|sk|pk|xox[abp])[_-][A-Za-z0-9_-]{16,}|(?:[0-9a-f]{2}){8,}|[0-9A-F]{16,}|eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){2})$"
     return {
-        "shape": F.when(hit.rlike("^[0-9-]+$"), False).when(hit.rlike(known), True),
-        "word": F.when(before.rlike(rf"(?:{_SECRET_WORDS})[^a-z0-9]*$"), True)
+        "shape": F.when(hit.rlike(rf"^[0-9.-]+$|{_WORD}|\.[a-z]{{2,4}}$"), False).when(hit.rlike(known), True),
+        "word": F.when(before.rlike(rf"(?:{_SECRET_WORDS})[^a-z0-9]*$|{_IS}"), True)
                  .when(before.rlike(rf"\b(?:{_PLAIN_WORDS})[^a-z0-9]*$"), False),
-        "assigned": F.when(before.rlike(r"\w\s*[=:]\s*[\"']?$"), True).when(before.rlike(r"[\w,.]\s$"), False),
+        "assigned": F.when(before.rlike(rf"\w\s*[=:]\s*[\"']?$|{_IS}"), True).when(before.rlike(r"[\w,.]\s$"), False),
         "mixed": F.when(_runs(hit) >= 5, True).when(_runs(hit) <= 2, False),
         "length": F.when(F.length(hit) >= 16, True).when(F.length(hit) < 10, False),
     }
@@ -96,11 +109,11 @@ def features(span: Column) -> dict[str, Column]:
     """What the final classifier sees of a candidate: a few short categories."""
     hit, before = span["hit"], F.lower(span["before"])
     return {
-        "letters": F.when(hit.rlike("^[0-9_-]+$"), "none").when(hit.rlike("^[0-9a-f]+$"), "hex")
+        "letters": F.when(hit.rlike("^[0-9_.-]+$"), "none").when(hit.rlike(_WORD), "word").when(hit.rlike("^[0-9a-f]+$"), "hex")
                     .when(hit.rlike("^[0-9A-Z]+$"), "upper").when(hit.rlike("^[0-9a-z]+$"), "lower").otherwise("mixed"),
         "runs": F.least(_runs(hit), F.lit(8)).cast("string"),
         "size": F.least(F.floor(F.length(hit) / 4), F.lit(12)).cast("string"),
-        "before": F.when(before.rlike("[=:]\\s*[\"']?$"), "assigned").when(before.rlike("[\"'(]$"), "quoted").otherwise("text"),
+        "before": F.when(before.rlike(rf"[=:]\s*[\"']?$|{_IS}"), "assigned").when(before.rlike("[\"'(]$"), "quoted").otherwise("text"),
         "near": F.when(before.rlike(_SECRET_WORDS), "secret").otherwise("other"),
     }
 
@@ -126,7 +139,9 @@ class SecretClassifier:
 
 
 def _candidates(text: Column) -> Column:
-    return find_spans(text, _MAYBE_SECRET)
+    """All strings that might be secrets; few texts have the words that announce one without digits."""
+    announced = F.when(text.rlike(rf"(?i)(?:{_SECRET_WORDS})[^\p{{L}}\p{{N}}]"), find_spans(text, _ANNOUNCED))
+    return F.concat(find_spans(text, _WITH_DIGIT), F.coalesce(announced, _no_spans()))
 
 
 def _weighted(p: Column, of: Column) -> Column:

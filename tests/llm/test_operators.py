@@ -86,6 +86,21 @@ def test_personal_data_spans(spark):
     assert all(re.fullmatch(r"and then password=\[SECRET\] in \d+ words", t) for t in clean)
 
 
+def test_secrets_with_full_stops_or_without_digits(spark):
+    # Keys, tokens and passwords made up for the test, among ordinary words and numbers.
+    random_ = random.Random(8)
+    key = lambda n, of="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789": "".join(random_.choices(of, k=n))
+    texts = []
+    for k in range(40):
+        texts += [f"Note that the token is {key(20)}1a2. Then go on.", f"Send token = eyJ{key(17)}.eyJ{key(40)}.{key(43)} with it.",
+                  f'Set password = "{key(9, "qwertzuiop")}-{key(9, "ASDFGHJKL")}" first.', f"It was version 2.10.{k + 1000}, see page {k + 123456}.",
+                  "The password is required. Keep the secret garden closed.", f"Read chapter_{k + 10}.txt and go to part {k}.5."]
+    clean = [r.text for r in personal_data.redact(frame(spark, texts)).orderBy("doc_id").collect()]
+    for k in range(0, len(texts), 6):
+        assert clean[k : k + 3] == ["Note that the token is [SECRET]. Then go on.", "Send token = [SECRET] with it.", 'Set password = "[SECRET]" first.']
+        assert clean[k + 3 : k + 6] == texts[k + 3 : k + 6]
+
+
 def test_languages_of_held_out_texts(spark):
     random.seed(4)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["str", "und", "ich"]}  # two made-up languages
