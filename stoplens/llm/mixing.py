@@ -180,10 +180,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **opt
     """The documents as the mix takes them, with all their columns.
 
     A document comes out once for each time that its most repeated block is
-    taken. Each copy holds, in order, the blocks taken at least that often, so
-    all copies together have exactly the words of the mix. Documents of
-    which no block is taken are gone. ``n_chars``, where there is such a column,
-    is counted anew. A row repeated in ``docs`` comes out as often as it is there.
+    taken. Each copy holds the blocks taken at least that often, so all copies
+    together have exactly the words of the mix. Where blocks between them are
+    missing, each passage is a row of its own, so that no text joins what was
+    apart. Documents of which no block is taken are gone. ``n_chars``, where
+    there is such a column, is counted anew. A row repeated in ``docs`` comes
+    out as often as it is there.
     """
     bound_batches(docs.sparkSession)
     plan = plan_mix(docs, weights, **options)
@@ -208,9 +210,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **opt
                                 spans[-1][1] += p["words"]
                             else:
                                 spans.append([p["from_word"], p["from_word"] + p["words"]])
-                        rows.append(k)
-                        texts.append(b"\n".join(block.data[block.starts[first + a] : block.ends[first + b - 1]].tobytes()
-                                                for a, b in spans).decode())
+                        rows += [k] * len(spans)
+                        texts += [block.data[block.starts[first + a] : block.ends[first + b - 1]].tobytes().decode() for a, b in spans]
                 out = batch.slice(at, to - at).take(pa.array(rows, pa.int64()))
                 columns = {name: out.column(name) for name in names} | {"text": pa.array(texts, pa.string())}
                 if "n_chars" in columns:

@@ -72,6 +72,18 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.words_taken(docs.limit(0)).count() == 0
 
 
+def test_mix_never_joins_passages_that_were_apart(spark):
+    rows = [(k, " ".join(f"w{k}_{i}" for i in range(400)), "ab"[k % 2]) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_documents(docs, (1, 5), block_words=8).collect()
+    assert len({r.doc_id for r in got}) < len(got) and all(r.text in rows[r.doc_id][1] for r in got)
+    taken = {r.doc_id: r.taken for r in mixing.words_taken(docs, (1, 5), block_words=8).collect()}
+    words = collections.Counter()
+    for r in got:
+        words[r.doc_id] += len(r.text.split())
+    assert all(words[k] == n for k, n in taken.items())
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.source_targets([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
 
