@@ -4,7 +4,8 @@ A small network reads the two words before and the two after a position and
 predicts the word there. Its log-probabilities, summed over all words of a
 text, are the text's pseudo-likelihood. The network is trained on the corpus
 itself: every task trains on its own documents, with a share of the words
-masked as targets, and the tasks' weights are averaged.
+masked as targets, and the tasks' weights are averaged. Over all rounds, every
+word of the corpus is a target once.
 
 Words that are common enough to learn from have weights of their own; how many
 these are grows with the corpus. The rest share buckets, and within its bucket
@@ -30,7 +31,6 @@ LEAST_KNOWN = 3584
 RARE_BUCKETS = 512
 WIDTH = 24
 OFFSETS = (-2, -1, 1, 2)
-MASKED = 0.15
 ROUNDS = 2
 BATCH = 8192
 FLUSH_WORDS = 1_000_000
@@ -158,7 +158,12 @@ class WindowNetwork:
         return out
 
 
-def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rate: float) -> WindowNetwork:
+def targets(block: TextBlock, turn: int, rounds: int) -> np.ndarray:
+    """The positions to learn from in one round: every ``rounds``-th word of each text, from another start each time."""
+    return np.flatnonzero((np.arange(len(block.starts)) - block.first[block.owners()]) % rounds == turn)
+
+
+def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rounds: int, rate: float) -> WindowNetwork:
     """One round over all documents: each task's weights, averaged by the words it learned from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +172,7 @@ def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rate: float) ->
         for batch in batches:
             for _, _, block in text_blocks(batch, "text", lower=True):
                 words, owners = own.read(block.word_hashes()), block.owners()
-                masked = np.flatnonzero(random.random(len(words)) < MASKED)
+                masked = targets(block, turn, rounds)
                 random.shuffle(masked)
                 for at in range(0, len(masked), BATCH // 16):
                     part = masked[at : at + BATCH // 16]
@@ -222,7 +227,7 @@ def train(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate
     counts = word_counts(texts).checkpoint()
     network, unseen = _start(counts)
     for turn in range(rounds):
-        network = _trained(texts, network, turn, rate / (1 + turn))
+        network = _trained(texts, network, turn, rounds, rate / (1 + turn))
     return MaskedModel(network, counts, unseen)
 
 

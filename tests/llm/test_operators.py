@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stoplens.llm import byte_bpe, chat, jaccard_join, language, masked_lm, mixing, neighbours, personal_data, repetition
+from stoplens.llm.texts import text_blocks
 from stoplens.llm.token_counts import CountTree
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,3 +205,11 @@ def test_known_words_grow_with_the_corpus(spark):
     counts = spark.range(9000).select(F.xxhash64("id").alias("word"), F.when(F.col("id") < 8000, 1000).otherwise(3).cast("long").alias("n"))
     network, _ = masked_lm._start(counts)
     assert len(network.hashes) == 8000 and network.rare.sum() == len(network.rare) + 3000
+
+
+def test_every_word_is_a_target_once():
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(ODD, pa.string())})
+    for _, _, block in text_blocks(batch, "text"):
+        for rounds in (1, 2, 7):
+            found = np.concatenate([masked_lm.targets(block, turn, rounds) for turn in range(rounds)])
+            assert sorted(found) == list(range(len(block.starts)))
