@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stoplens.llm import byte_bpe, jaccard_join, language, masked_lm, mixing, neighbours, personal_data, repetition
+from stoplens.llm import byte_bpe, jaccard_join, language, masked_lm, mixing, neighbours, personal_data, phrases, repeats, repetition
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each hundredth one."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the passages of 50 words and more that an earlier one has, as a hash of its words."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

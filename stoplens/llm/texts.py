@@ -58,10 +58,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 class TextBlock:
     """Texts side by side in one byte array; text i is data[bounds[i]:bounds[i + 1]]."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool = False, between: np.ndarray = _SPACE):
         self.data = _LOWER[data] if lower else data
         self.bounds = bounds
-        inside = ~_SPACE[self.data]
+        inside = ~between[self.data]
         before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         filled = bounds[1:] > bounds[:-1]
@@ -103,9 +103,12 @@ def windows(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def text_blocks(batch: pa.RecordBatch, column: str, lower: bool = False,
-                size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, TextBlock]]:
-    """Blocks (from row, to row, texts) of one batch; a null text is empty."""
+def text_blocks(batch: pa.RecordBatch, column: str, lower: bool = False, size: int = BLOCK_BYTES,
+                between: np.ndarray = _SPACE) -> Iterator[tuple[int, int, TextBlock]]:
+    """Blocks (from row, to row, texts) of one batch; a null text is empty.
+
+    ``between`` tells for each byte whether it separates words.
+    """
     texts = batch.column(column)
     if texts.null_count:
         texts = texts.fill_null("")
@@ -119,5 +122,5 @@ def text_blocks(batch: pa.RecordBatch, column: str, lower: bool = False,
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         to = min(to, len(texts))
-        yield at, to, TextBlock(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], lower)
+        yield at, to, TextBlock(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], lower, between)
         at = to
