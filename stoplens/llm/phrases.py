@@ -53,6 +53,15 @@ def _phrases(block: TextBlock, langs: np.ndarray, longest: int, found: np.ndarra
         yield n, at, hashes
 
 
+def _counted(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray, rows: np.ndarray, lengths: np.ndarray,
+             n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """One entry for each phrase: its hash, where it lies once, its length, and the sum of n."""
+    order = np.argsort(hashes)
+    at = firsts(hashes[order])
+    n = np.diff(np.append(at, len(order))) if n is None else np.add.reduceat(n[order], at) if len(at) else n
+    return *(x[order[at]] for x in (hashes, begins, ends, rows, lengths)), n
+
+
 def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs in ``texts`` (lang, text, never null).
 
@@ -79,29 +88,29 @@ def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
         release_shuffles(spark)
     shared = spark.sparkContext.broadcast(known)
 
+    names = ["lang", "phrase", "words", "n"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, found, base = [], [], 0
             for row, to, block in blocks(batch):
                 owners = block.owners() + row
-                for n, at, hashes in _phrases(block, of(batch, row, to), longest, shared.value, longest):
-                    found.append((hashes, base + block.starts[at], base + block.ends[at + n - 1], owners[at], np.full(len(at), n)))
+                here = [(hashes, base + block.starts[at], base + block.ends[at + n - 1], owners[at], np.full(len(at), n))
+                        for n, at, hashes in _phrases(block, of(batch, row, to), longest, shared.value, longest)]
+                if here:
+                    found.append(_counted(*(np.concatenate(x) for x in zip(*here, strict=True))))
                 data.append(block.data.tobytes())
                 base += len(block.data)
                 words = np.bincount(owners, minlength=to)[row:to]
-                yield pa.RecordBatch.from_arrays([batch.column("lang")[row:to], pa.array([""] * (to - row)), pa.array([0] * (to - row), pa.int32()), pa.array(words)],
-                                                 ["lang", "phrase", "words", "n"])
+                yield pa.RecordBatch.from_arrays([batch.column("lang")[row:to], pa.array([""] * (to - row)), pa.array([0] * (to - row), pa.int32()), pa.array(words)], names)
             if not found:
                 continue
-            hashes, begins, ends, rows, lengths = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.argsort(hashes)
-            at = firsts(hashes[order])
-            one, whole = order[at], b"".join(data)
+            _, begins, ends, rows, lengths, n = _counted(*(np.concatenate(x) for x in zip(*found, strict=True)))
             # Phrases are written with one space between words, whatever the text has there.
-            said = [b" ".join(whole[a:b].split()) for a, b in zip(begins[one].tolist(), ends[one].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(rows[one])), pa.array(said, pa.binary()).cast(pa.string()), pa.array(lengths[one].astype(np.int32)),
-                 pa.array(np.diff(np.append(at, len(order))))], ["lang", "phrase", "words", "n"])
+            whole = b"".join(data)
+            said = [b" ".join(whole[a:b].split()) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(rows)), pa.array(said, pa.binary()).cast(pa.string()),
+                                              pa.array(lengths.astype(np.int32)), pa.array(n)], names)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("words") == 0) | (F.col("n") >= least))
