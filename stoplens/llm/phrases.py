@@ -8,8 +8,8 @@ that are one word longer.
 
 Most phrases are rare, and a phrase is never more frequent than its parts. So
 pairs of words are counted first, then longer phrases of frequent pairs only.
-Both rounds leave a filter of a fixed size behind; the last one counts what
-passes it, word by word.
+Both rounds leave a filter of a fixed size behind; what passes it is counted
+once more by full hashes.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stoplens.llm.gram_filter import bucket_bits, common_grams, firsts, passes
+from stoplens.llm.gram_filter import bucket_bits, by_bucket, common_grams, firsts, from_planes, passes
 from stoplens.llm.texts import TextBlock, bound_batches, mix, text_blocks
 from stoplens.session import checkpoint_root, release_shuffles
 
 # Punctuation and line ends, which end a piece, and what else lies between words.
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _BETWEEN = _ENDS | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
+BROADCAST_ROWS = 1_000_000
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -53,24 +54,14 @@ def _phrases(block: TextBlock, langs: np.ndarray, longest: int, found: np.ndarra
         yield n, at, hashes
 
 
-def _counted(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray, rows: np.ndarray, lengths: np.ndarray,
-             n: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """One entry for each phrase: its hash, where it lies once, its length, and the sum of n."""
-    order = np.argsort(hashes)
-    at = firsts(hashes[order])
-    n = np.diff(np.append(at, len(order))) if n is None else np.add.reduceat(n[order], at) if len(at) else n
-    return *(x[order[at]] for x in (hashes, begins, ends, rows, lengths)), n
-
-
 def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs in ``texts`` (lang, text, never null).
 
-    Returns lang, phrase, words and n for phrases found ``least`` times or more,
-    and for each language the number of its words, as those of the empty phrase.
+    Returns lang, phrase, words and n for phrases found ``least`` times or more.
     """
     spark = texts.sparkSession
     bits = bucket_bits(texts)
-    texts = texts.select("lang", "text", F.xxhash64("lang").alias("of"))
+    texts = texts.select("lang", "text", F.xxhash64("lang").alias("of"), F.xxhash64("text").bitwiseAND(F.lit(2**32 - 1)).alias("tag"))
     blocks = lambda batch: text_blocks(batch, "text", lower=True, between=_BETWEEN)
     of = lambda batch, at, to: batch.column("of")[at:to].to_numpy().view(np.uint64)
 
@@ -88,32 +79,53 @@ def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
         release_shuffles(spark)
     shared = spark.sparkContext.broadcast(known)
 
-    names = ["lang", "phrase", "words", "n"]
+    def add(keys: np.ndarray, n: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One entry for each key: the sum of n and the least tag."""
+        order = np.argsort(keys)
+        at = firsts(keys[order])
+        return (keys[order[at]], np.add.reduceat(n[order], at), np.minimum.reduceat(tags[order], at)) if len(at) else (keys, n, tags)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, found, base = [], [], 0
+            tags = batch.column("tag").to_numpy().astype(np.uint32)
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), tags[:0])]
             for row, to, block in blocks(batch):
                 owners = block.owners() + row
-                here = [(hashes, base + block.starts[at], base + block.ends[at + n - 1], owners[at], np.full(len(at), n))
-                        for n, at, hashes in _phrases(block, of(batch, row, to), longest, shared.value, longest)]
-                if here:
-                    found.append(_counted(*(np.concatenate(x) for x in zip(*here, strict=True))))
-                data.append(block.data.tobytes())
-                base += len(block.data)
-                words = np.bincount(owners, minlength=to)[row:to]
-                yield pa.RecordBatch.from_arrays([batch.column("lang")[row:to], pa.array([""] * (to - row)), pa.array([0] * (to - row), pa.int32()), pa.array(words)], names)
-            if not found:
-                continue
-            _, begins, ends, rows, lengths, n = _counted(*(np.concatenate(x) for x in zip(*found, strict=True)))
-            # Phrases are written with one space between words, whatever the text has there.
-            whole = b"".join(data)
-            said = [b" ".join(whole[a:b].split()) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(rows)), pa.array(said, pa.binary()).cast(pa.string()),
-                                              pa.array(lengths.astype(np.int32)), pa.array(n)], names)
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("words") == 0) | (F.col("n") >= least))
+                for _, at, hashes in _phrases(block, of(batch, row, to), longest, shared.value, longest):
+                    found.append(add(hashes, np.ones(len(at), np.int64), tags[owners[at]]))
+            keys, n, tags = add(*(np.concatenate(x) for x in zip(*found, strict=True)))
+            yield by_bucket(keys, bits, {"keys": keys, "n": n, "tags": tags})
+
+    def choose(table: pa.Table) -> pa.Table:
+        keys, n, tags = add(*(from_planes(table[c], kind) for c, kind in (("keys", np.uint64), ("n", np.int64), ("tags", np.uint32))))
+        often = n >= least
+        return pa.table({"key": keys[often].view(np.int64), "n": n[often], "tag": tags[often].astype(np.int64)})
+
+    counted = texts.mapInArrow(count, "bucket long, keys binary, n binary, tags binary").groupBy("bucket").applyInArrow(
+        choose, "key long, n long, tag long").checkpoint()
+    release_shuffles(spark)
+
+    # One text that has a phrase tells how it is written.
+    telling = counted.groupBy("tag").agg(F.collect_list("key").alias("keys"))
+    few = counted.count() <= BROADCAST_ROWS
+
+    def say(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = np.unique(batch.column("keys").flatten().to_numpy().view(np.uint64))
+            for row, to, block in blocks(batch):
+                whole, owners = block.data.tobytes(), block.owners() + row
+                for n, at, hashes in _phrases(block, of(batch, row, to), longest, shared.value, longest):
+                    hashes, one = np.unique(hashes, return_index=True)
+                    told = np.isin(hashes, asked, assume_unique=True)
+                    hashes, at = hashes[told], at[one[told]]
+                    # With one space between words, whatever the text has there.
+                    said = [b" ".join(whole[a:b].split()) for a, b in zip(block.starts[at].tolist(), block.ends[at + n - 1].tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("lang").take(pa.array(owners[at])), pa.array(said, pa.binary()).cast(pa.string()),
+                         pa.array(np.full(len(at), n, np.int32)), pa.array(hashes.view(np.int64))], ["lang", "phrase", "words", "key"])
+
+    told = texts.join(F.broadcast(telling) if few else telling, "tag").select("lang", "text", "of", "keys")
+    return told.mapInArrow(say, "lang string, phrase string, words int, key long").distinct().join(counted.drop("tag"), "key").drop("key")
 
 
 def collocations(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
@@ -137,7 +149,8 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     texts = docs.select(F.coalesce(docs[lang_column].cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(docs[text_column], F.lit("")).alias("text"))
     counts = phrase_counts(texts, least, longest).checkpoint()
-    totals = counts.where("words = 0").select("lang", F.col("n").cast("decimal(20, 0)").alias("total"))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D.,;:!?]+"))
+    totals = texts.groupBy("lang").agg(F.sum(words).cast("decimal(20, 0)").alias("total"))
     phrases = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
     parts = counts.where("words between 1 and " + str(longest - 1)).select("lang", "phrase", "n")
 
