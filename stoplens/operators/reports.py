@@ -15,8 +15,27 @@ from pyspark.sql import functions as F
 
 from stoplens.functions import count_true, hour_of, leading_number, pct
 
-def _rows() -> Column:
-    return F.count(F.lit(1))
+# Column of a summarised ledger that tells how many stops a row stands for.
+WEIGHT = "_stops"
+
+
+def summarise(ledger: DataFrame, *columns: str) -> DataFrame:
+    """One row per combination of ``columns``, counted; reports that need no others give the same on it."""
+    return ledger.groupBy(*columns).agg(_rows(ledger).alias(WEIGHT))
+
+
+def _rows(ledger: DataFrame) -> Column:
+    return F.sum(WEIGHT) if WEIGHT in ledger.columns else F.count(F.lit(1))
+
+
+def _true(ledger: DataFrame, flag: str) -> Column:
+    return F.sum(F.when(F.col(flag), F.col(WEIGHT)).otherwise(0)) if WEIGHT in ledger.columns else count_true(flag)
+
+
+def _mean(ledger: DataFrame, value: Column) -> Column:
+    if WEIGHT not in ledger.columns:
+        return F.avg(value)
+    return F.sum(value * F.col(WEIGHT)) / F.sum(F.when(value.isNotNull(), F.col(WEIGHT)))
 
 
 def _asc(c: str) -> Column:
@@ -32,7 +51,7 @@ def top_drug_vehicles(ledger: DataFrame, k: int = 10) -> DataFrame:
     return (
         ledger.where(F.col("drugs_related_stop"))
         .groupBy("vehicle_number")
-        .agg(_rows().alias("stop_count"))
+        .agg(_rows(ledger).alias("stop_count"))
         .orderBy(_desc("stop_count"), _asc("vehicle_number"))
         .limit(k)
     )
@@ -43,7 +62,7 @@ def top_searched_vehicles(ledger: DataFrame, k: int = 10) -> DataFrame:
     return (
         ledger.where(F.col("search_conducted"))
         .groupBy("vehicle_number")
-        .agg(_rows().alias("search_count"))
+        .agg(_rows(ledger).alias("search_count"))
         .orderBy(_desc("search_count"), _asc("vehicle_number"))
         .limit(k)
     )
@@ -64,7 +83,7 @@ def arrest_rate_by_age_group(ledger: DataFrame) -> DataFrame:
     """Stops, arrests and arrest rate per driver age band."""
     return (
         ledger.groupBy(age_band(F.col("driver_age")).alias("age_group"))
-        .agg(_rows().alias("total_stops"), count_true("is_arrested").alias("total_arrests"))
+        .agg(_rows(ledger).alias("total_stops"), _true(ledger, "is_arrested").alias("total_arrests"))
         .withColumn("arrest_rate", pct(F.col("total_arrests"), F.col("total_stops")))
         .orderBy(_desc("arrest_rate"), _asc("age_group"))
     )
@@ -74,7 +93,7 @@ def gender_by_country(ledger: DataFrame) -> DataFrame:
     """Stops per (country, gender) pair."""
     return (
         ledger.groupBy("country_name", "driver_gender")
-        .agg(_rows().alias("stop_count"))
+        .agg(_rows(ledger).alias("stop_count"))
         .orderBy(_asc("country_name"), _asc("driver_gender"))
     )
 
@@ -83,7 +102,7 @@ def search_rate_by_race_gender(ledger: DataFrame) -> DataFrame:
     """Share of stops with a search per (race, gender) pair."""
     return (
         ledger.groupBy("driver_race", "driver_gender")
-        .agg(_rows().alias("total_stops"), count_true("search_conducted").alias("total_searches"))
+        .agg(_rows(ledger).alias("total_stops"), _true(ledger, "search_conducted").alias("total_searches"))
         .withColumn("search_rate", pct(F.col("total_searches"), F.col("total_stops")))
         .orderBy(_desc("search_rate"), _asc("driver_race"), _asc("driver_gender"))
     )
@@ -103,7 +122,7 @@ def stops_by_time_of_day(ledger: DataFrame) -> DataFrame:
     """Stops per part of the day."""
     return (
         ledger.groupBy(part_of_day(hour_of("stop_time")).alias("time_of_day"))
-        .agg(_rows().alias("total_stops"))
+        .agg(_rows(ledger).alias("total_stops"))
         .orderBy(_desc("total_stops"), _asc("time_of_day"))
     )
 
@@ -112,7 +131,7 @@ def avg_duration_by_violation(ledger: DataFrame) -> DataFrame:
     """Mean leading number of the duration label per violation, unrounded."""
     return (
         ledger.groupBy("violation")
-        .agg(F.avg(leading_number("stop_duration")).alias("avg_duration"))
+        .agg(_mean(ledger, leading_number("stop_duration")).alias("avg_duration"))
         .orderBy(_desc("avg_duration"), _asc("violation"))
     )
 
@@ -126,7 +145,7 @@ def night_vs_day_arrests(ledger: DataFrame) -> DataFrame:
     """Stops, arrests and arrest rate for night and day stops."""
     return (
         ledger.groupBy(night_or_day(hour_of("stop_time")).alias("time_period"))
-        .agg(_rows().alias("total_stops"), count_true("is_arrested").alias("arrests"))
+        .agg(_rows(ledger).alias("total_stops"), _true(ledger, "is_arrested").alias("arrests"))
         .withColumn("arrest_rate", pct(F.col("arrests"), F.col("total_stops")))
         .orderBy(_asc("time_period"))
     )
@@ -134,9 +153,9 @@ def night_vs_day_arrests(ledger: DataFrame) -> DataFrame:
 
 def _violation_rates(ledger: DataFrame) -> DataFrame:
     counts = ledger.groupBy("violation").agg(
-        _rows().alias("_n"),
-        count_true("search_conducted").alias("_s"),
-        count_true("is_arrested").alias("_a"),
+        _rows(ledger).alias("_n"),
+        _true(ledger, "search_conducted").alias("_s"),
+        _true(ledger, "is_arrested").alias("_a"),
     )
     return counts.select(
         "violation",
@@ -157,7 +176,7 @@ def young_driver_violations(ledger: DataFrame, under: int = 25) -> DataFrame:
     return (
         ledger.where(F.col("driver_age") < under)
         .groupBy("violation")
-        .agg(_rows().alias("count"))
+        .agg(_rows(ledger).alias("count"))
         .orderBy(_desc("count"), _asc("violation"))
     )
 
@@ -175,7 +194,7 @@ def drug_rate_by_country(ledger: DataFrame) -> DataFrame:
     """Share of drug-related stops per country."""
     return (
         ledger.groupBy("country_name")
-        .agg(_rows().alias("total_stops"), count_true("drugs_related_stop").alias("drug_stops"))
+        .agg(_rows(ledger).alias("total_stops"), _true(ledger, "drugs_related_stop").alias("drug_stops"))
         .withColumn("drug_rate", pct(F.col("drug_stops"), F.col("total_stops")))
         .orderBy(_desc("drug_rate"), _asc("country_name"))
     )
@@ -185,7 +204,7 @@ def arrest_rate_by_country_violation(ledger: DataFrame) -> DataFrame:
     """Arrest rate per (country, violation) pair."""
     return (
         ledger.groupBy("country_name", "violation")
-        .agg(_rows().alias("total"), count_true("is_arrested").alias("arrests"))
+        .agg(_rows(ledger).alias("total"), _true(ledger, "is_arrested").alias("arrests"))
         .withColumn("arrest_rate", pct(F.col("arrests"), F.col("total")))
         .orderBy(_asc("country_name"), _desc("arrest_rate"), _asc("violation"))
     )
@@ -196,7 +215,7 @@ def searches_by_country(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(F.col("search_conducted"))
         .groupBy("country_name")
-        .agg(_rows().alias("searches"))
+        .agg(_rows(ledger).alias("searches"))
         .orderBy(_desc("searches"), _asc("country_name"))
     )
 
@@ -210,7 +229,7 @@ def yearly_country_trend(ledger: DataFrame) -> DataFrame:
     """
     yearly = ledger.groupBy(
         "country_name", F.year("stop_date").cast("long").alias("stop_year")
-    ).agg(_rows().alias("total_stops"), count_true("is_arrested").alias("total_arrests"))
+    ).agg(_rows(ledger).alias("total_stops"), _true(ledger, "is_arrested").alias("total_arrests"))
     running = (
         Window.partitionBy("country_name")
         .orderBy(_asc("stop_year"))
@@ -240,7 +259,7 @@ def violation_trends_by_age_race(ledger: DataFrame) -> DataFrame:
     return (
         ledger.dropna(subset=keys)
         .groupBy(*keys)
-        .agg(_rows().alias("total_violations"))
+        .agg(_rows(ledger).alias("total_violations"))
         .orderBy(_asc("driver_race"), _desc("total_violations"), _asc("driver_age"), _asc("violation"))
     )
 
@@ -253,7 +272,7 @@ def stops_by_year_month_hour(ledger: DataFrame) -> DataFrame:
             F.month("stop_date").cast("long").alias("month"),
             hour_of("stop_time").cast("long").alias("hour"),
         )
-        .agg(_rows().alias("total_stops"))
+        .agg(_rows(ledger).alias("total_stops"))
         .orderBy(_asc("year"), _asc("month"), _asc("hour"))
     )
 
@@ -281,7 +300,7 @@ def demographics_by_country(ledger: DataFrame) -> DataFrame:
     keys = ["country_name", "driver_age", "driver_gender", "driver_race"]
     return (
         ledger.groupBy(*keys)
-        .agg(_rows().alias("count"))
+        .agg(_rows(ledger).alias("count"))
         .orderBy(*[_asc(k) for k in keys])
     )
 
@@ -290,7 +309,7 @@ def top_arrest_violations(ledger: DataFrame, k: int = 5) -> DataFrame:
     """The k violations with the highest arrest rates, no minimum size."""
     return (
         ledger.groupBy("violation")
-        .agg(_rows().alias("total"), count_true("is_arrested").alias("arrests"))
+        .agg(_rows(ledger).alias("total"), _true(ledger, "is_arrested").alias("arrests"))
         .withColumn("arrest_rate", pct(F.col("arrests"), F.col("total")))
         .orderBy(_desc("arrest_rate"), _asc("violation"))
         .limit(k)

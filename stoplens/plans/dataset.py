@@ -18,6 +18,7 @@ from stoplens.operators import (
     approx,
     classifiers,
     cleaning,
+    forecast,
     metrics,
     patterns,
     prediction,
@@ -319,6 +320,13 @@ def publish_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_insight_reports(spark, ledger(spark, data_dir), out)
 
 
+def monthly_stop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of monthly stops; logs the tested year's error beside that of the year-earlier counts."""
+    rows, errors = forecast.monthly_stop_forecast(ledger(spark, data_dir))
+    log.info("stops missed in the tested year: %(forecast).0f, by the counts of the year before: %(year_earlier).0f", errors)
+    return rows
+
+
 # Data quality and vehicles.
 
 

@@ -8,7 +8,8 @@ marker. Readers take the highest committed version, so
   version, which counts, whole, once it has its own ``_SUCCESS`` marker;
 * a replacement writes a whole new version; the previous content stays
   readable until the new version commits, and a failed job leaves the table
-  as it was (its half-written folder never gets a marker).
+  as it was (its half-written folder never gets a marker). A replacement made
+  from rows read earlier fails if others were appended since.
 
 Old versions are kept; their retention is the operator's choice. This is the
 smallest stand-in for a transactional table format when none is installed.
@@ -22,6 +23,11 @@ from pyspark.sql import types as T
 from stoplens.sources import fs
 
 _PREFIX = "v"
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class TableChanged(RuntimeError):
+    """Another job changed the table in a way that would lose rows."""
 
 
 class VersionedTable:
@@ -31,6 +37,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: list[str] | None = None  # the folders that this object has read or written
 
     def _versions(self) -> list[int]:
         found = []
@@ -71,26 +78,48 @@ class VersionedTable:
 
     def read(self, version: str | None = None) -> DataFrame:
         """The committed content, as of now, of the current version or an earlier one's path."""
-        current = version or self.current_path()
-        added = [f for f in self._appends(current) if fs.exists(self.spark, fs.join(f, "_SUCCESS"))]
-        return self.spark.read.schema(self.schema).parquet(current, *added)
+        folders = self._committed(version or self.current_path())
+        if version is None:
+            self._known = folders
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _committed(self, version: str) -> list[str]:
+        return [version, *(f for f in self._appends(version) if fs.exists(self.spark, fs.join(f, "_SUCCESS")))]
 
     def _appends(self, version: str) -> list[str]:
         prefix = version.rsplit("/", 1)[-1] + "-"
         return [fs.join(self.root, n) for n in fs.list_children(self.spark, self.root) if n.startswith(prefix)]
 
     def append(self, df: DataFrame) -> str:
-        """Add rows to the current version, all or none; returns their folder."""
+        """Add rows to the current version, all or none; returns their folder.
+
+        Fails if another version replaced it meanwhile: the rows then have to be appended again.
+        """
         self.create_if_missing()
         current = self.current_path()
         target = f"{current}-{len(self._appends(current)) + 1:08d}"
         self._conform(df).write.mode("errorifexists").parquet(target)
+        if self.current_path() != current:
+            raise TableChanged(f"{self.root} was replaced during an append, which is not part of it")
+        if self._known:
+            self._known.append(target)
         return target
 
     def replace(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version; it becomes current when it commits."""
+        """Write ``df`` as a new version; it becomes current when it commits.
+
+        Fails, and leaves the table as it is, if rows were added or replaced
+        since this object last read the table, or else since the call: the new
+        version would lack them.
+        """
+        known = self._known or (self._committed(self.current_path()) if self.exists() else [])
         target = self._folder(self._next_number())
-        self._conform(df).write.mode("errorifexists").parquet(target)
+        # The marker that makes the version count comes last, after the check.
+        self._conform(df).write.mode("errorifexists").option(_MARKER_OPTION, "false").parquet(target)
+        if self.exists() and sorted(self._committed(self.current_path())) != sorted(known):
+            raise TableChanged(f"{self.root} changed since it was read: read it again and repeat the replacement")
+        fs.write_text_once(self.spark, fs.join(target, "_SUCCESS"), "")
+        self._known = [target]
         return target
 
     def _conform(self, df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stoplens.operators import adhoc, cleaning
@@ -13,9 +14,9 @@ from stoplens.schema import RAW_TEXT_COLUMNS
 from stoplens.sources.raw import conform_raw, read_stop_csv
 
 
-def _write_csv(folder, name, header, rows):
+def _write_csv(folder, name, header, rows, end="\r\n"):
     with open(os.path.join(folder, name), "w", newline="") as f:
-        w = csv.writer(f)
+        w = csv.writer(f, lineterminator=end)
         w.writerow(header)
         w.writerows(rows)
 
@@ -106,3 +107,34 @@ def test_generic_profile_and_preview(spark, odd):
     assert profile[0].non_null_count == profile[0].row_count == ledger.count()
     first = preview_rows(ledger, 3).collect()
     assert [r.id for r in first] == [r.id for r in ledger.orderBy("id").limit(3).collect()]
+
+
+def test_files_with_different_columns_quotes_and_line_breaks(spark, odd, scratch):
+    from stoplens.plans.ingest import REJECT_SCHEMA, load_csv_files
+    from stoplens.schema import DATA_COLUMNS, LEDGER_SCHEMA
+    from stoplens.sources.tables import VersionedTable
+
+    # Made-up records; the plate tells the file and the place in it.
+    value = {c: "x" for c in DATA_COLUMNS} | {"search_conducted": "True", "is_arrested": "False", "drugs_related_stop": "0"}
+    violations = ['Speeding, "fast"', " two\nlines ", "say \"\r\nhi\"", "plain"]
+    for name, header in {"a b.csv": DATA_COLUMNS, "b[1].csv": [*reversed(DATA_COLUMNS), "extra"], "c%20.csv": DATA_COLUMNS[5:] + DATA_COLUMNS[:5]}.items():
+        rows = [value | {"violation": v, "vehicle_number": f"{name[0]}{k}", "extra": "\n"} for k, v in enumerate(violations[: 2 if name[0] == "c" else 4])]
+        rows.append(value | {"violation": "v" * 51, "extra": ""})
+        _write_csv(scratch, name, header, [[r[c] for c in header] for r in rows], "\r\n" if name[0] == "c" else "\n")
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    ledger = VersionedTable(spark, f"{scratch}/ledger", LEDGER_SCHEMA)
+    rejects = VersionedTable(spark, f"{scratch}/rejects", REJECT_SCHEMA)
+    loaded, report = load_csv_files(spark, f"{scratch}/*.csv", ledger, rejects)
+    got = loaded.orderBy("id").collect()
+    assert {r.vehicle_number: r.violation for r in got} == {
+        f"{f}{k}": v for f in "abc" for k, v in enumerate(violations[: 2 if f == "c" else 4])}
+    assert [r.id for r in got] == list(range(1, 11)) and (report.lines_read, report.lines_rejected) == (13, 3)
+    for f in "abc":  # ids follow the records of each file
+        own = [r.vehicle_number for r in got if r.vehicle_number[0] == f]
+        assert own == sorted(own)
+    assert rejects.read().count() == 3
+
+    _write_csv(scratch, "d.csv", DATA_COLUMNS[1:], [["x"] * 13])
+    with pytest.raises(ValueError, match="d.csv lacks.*stop_date"):
+        load_csv_files(spark, f"{scratch}/*.csv", ledger, rejects)
+    assert ledger.read().count() == 10

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stoplens.sources.tables import VersionedTable
+from stoplens.sources.tables import TableChanged, VersionedTable
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
@@ -50,3 +50,27 @@ def test_failed_append_leaves_table_unchanged(spark, scratch):
     assert [r.id for r in table.read().collect()] == [1]
     table.append(spark.createDataFrame([(2, "b")], SCHEMA))
     assert sorted(r.id for r in table.read().collect()) == [1, 2]
+
+
+def test_replacement_never_loses_rows_appended_meanwhile(spark, scratch):
+    rewriting, loading = (VersionedTable(spark, f"{scratch}/t", SCHEMA) for _ in range(2))
+    loading.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
+    cleaned = rewriting.read().where("id > 1")
+    loading.append(spark.createDataFrame([(3, "c")], SCHEMA))
+    with pytest.raises(TableChanged):
+        rewriting.replace(cleaned)
+    assert sorted(r.id for r in loading.read().collect()) == [1, 2, 3]
+    rewriting.replace(rewriting.read().where("id > 1"))
+    assert sorted(r.id for r in loading.read().collect()) == [2, 3]
+
+
+def test_append_to_a_replaced_version_fails(spark, scratch):
+    table, other = (VersionedTable(spark, f"{scratch}/t", SCHEMA) for _ in range(2))
+    table.append(spark.createDataFrame([(1, "a")], SCHEMA))
+    current = table.current_path()
+    other.replace(spark.createDataFrame([(2, "b")], SCHEMA))
+    paths = iter([current])
+    table.current_path = lambda: next(paths, None) or VersionedTable.current_path(table)
+    with pytest.raises(TableChanged):
+        table.append(spark.createDataFrame([(3, "c")], SCHEMA))
+    assert [r.id for r in other.read().collect()] == [2]
