@@ -224,16 +224,8 @@ def _compared(active: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return blocks.groupBy("size", "key", "part", "column").applyInPandas(lambda frame: _block_edges(frame, percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Each document with the size of its n-gram set and the least id it is linked to, directly or not.
-
-    Texts are compared by their sets of ``words`` words in a row, A to Z in
-    lower case; a shorter text counts as one n-gram. Documents link when
-    100 * common n-grams >= ``percent`` * all n-grams of both. A text without
-    words, or null, has size 0 and is linked with nothing. Repeated rows stay
-    and are linked to each other; other columns are ignored.
-    """
+def _grouped(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
+    """Each row's doc_id and text_hash, the size n of its n-gram set and its component (null without words)."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     bound_batches(spark)
@@ -271,15 +263,48 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     active = _sharing(whole, active, _required(F.col("n"), percent), components)
     components = _joined(components, _compared(active, sets, percent))
 
-    placed = begun.select("doc_id", "n", "node").join(components, "node", "left").select(
-        "doc_id", "n", F.coalesce("component", "node").alias("component"))
+    return begun.select("doc_id", "text_hash", "n", "node").join(components, "node", "left").select(
+        "doc_id", "text_hash", "n", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Each document with the size of its n-gram set and the least id it is linked to, directly or not.
+
+    Texts are compared by their sets of ``words`` words in a row, A to Z in
+    lower case; a shorter text counts as one n-gram. Documents link when
+    100 * common n-grams >= ``percent`` * all n-grams of both. A text without
+    words, or null, has size 0 and is linked with nothing. Repeated rows stay
+    and are linked to each other; other columns are ignored.
+    """
+    placed = _grouped(docs, id_column, text_column, words, percent)
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, less those linked to one with a smaller id."""
-    found = near_duplicates(docs, percent=percent)
-    extra = found.where("component_id <> doc_id").select("doc_id").checkpoint()
-    return docs.join(F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra, "doc_id", "left_anti").select(*docs.columns)
+    """The documents, with all their columns, less all but one of each group of linked ones.
+
+    The one with the smallest id stays, or with the smallest text hash of equal
+    ids; a null id comes first. Rows that share an id count one by one: a unique
+    text stays whatever its id. Texts without words all stay.
+    """
+    placed = _grouped(docs, "doc_id", "text", WORDS, percent).where("component is not null").checkpoint()
+    row = F.struct("doc_id", "text_hash")
+    kept = placed.groupBy("component").agg(F.min(row).alias("kept"), F.count("*").alias("rows")).where("rows > 1")
+    others = placed.join(kept, "component").where(~row.eqNullSafe(F.col("kept"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct().checkpoint()
+    again = placed.groupBy(row.alias("row")).agg(F.count("*").alias("rows")).where("rows > 1").select(
+        F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")).checkpoint()
+
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+
+    def matched(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        same = rows["doc_id"].cast("long").eqNullSafe(listed["_id"]) & (rows["_text_hash"] == listed["_hash"])
+        return rows.join(F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed, same, how)
+
+    left = matched(hashed, others, "left_anti")
+    if again.limit(1).count():
+        left = matched(left, again, "left_anti").union(matched(left, again, "left_semi").dropDuplicates(["doc_id", "_text_hash"]))
+    return left.select(*docs.columns)

@@ -73,7 +73,7 @@ class Mix:
     """A mix of documents.
 
     ``documents`` has a row for each document (doc_id, text_hash, source, size,
-    source_size, target, row), ``pieces`` one for each part of a document that
+    copies, source_size, target, row), ``pieces`` one for each part of a document that
     fills a slot (shard, slot, row, from_word, words).
     """
 
@@ -88,8 +88,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words:
     Sources, by code point and null last, weigh ``weights``, repeating. Their
     words add up to those of all documents; each source's come within about a
     block of its target. Equal input gives an equal mix. Texts that are null or
-    have no word are never taken. Rows alike in id, source and text count as
-    one document. Other columns are ignored. More than ``MAX_SOURCES`` sources
+    have no word are never taken. Each row is a document of its own, also where
+    others repeat its id or all of it. Other columns are ignored. More than ``MAX_SOURCES`` sources
     are refused, as the table of sources travels to every task.
     """
     spark = docs.sparkSession
@@ -98,7 +98,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words:
         docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"),
                     docs["source"].cast("string").alias("source"),
                     F.coalesce(F.regexp_count(docs["text"], F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
-        .distinct().withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        .groupBy("doc_id", "text_hash", "source", "size").agg(F.count("*").alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .withColumn("row", F.monotonically_increasing_id()).checkpoint()
     )
     found = (sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
              .limit(MAX_SOURCES + 1).collect())
@@ -112,8 +114,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words:
     known = sized.join(sources, sized["source"].eqNullSafe(sources["name"])).drop("name")
 
     # Pack: a source's documents lie end to end in buckets of bounded length.
-    order = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "text_hash")
-    packed = (known.where("size > 0").withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), F.col("buckets")))
+    order = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "text_hash", "copy")
+    packed = (known.where("size > 0").withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), F.col("buckets")))
               .withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     buckets = packed.groupBy("source_no", "bucket").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
     before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -165,7 +167,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), block_words:
         fill, "shard long, source_no int, slot long, block long")
     # Spark takes the slots for as few as the draws they come from, so it has to be told not to broadcast them.
     pieces = filled.hint("merge").join(stored, ["source_no", "block"]).select("shard", "slot", "row", "from_word", "words")
-    return Mix(known.select("doc_id", "text_hash", "source", "size", "source_size", "target", "row"), pieces)
+    return Mix(known.select("doc_id", "text_hash", "source", "copies", "size", "source_size", "target", "row"), pieces)
 
 
 def words_taken(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **options: int) -> DataFrame:
@@ -184,16 +186,20 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **opt
     together have exactly the words of the mix. Where blocks between them are
     missing, each passage is a row of its own, so that no text joins what was
     apart. Documents of which no block is taken are gone. ``n_chars``, where
-    there is such a column, is counted anew. A row repeated in ``docs`` comes
-    out as often as it is there.
+    there is such a column, is counted anew. Rows alike in id, source and text
+    are taken one by one, but all come out with the other columns of one of them.
     """
     bound_batches(docs.sparkSession)
     plan = plan_mix(docs, weights, **options)
     times = plan.pieces.groupBy("row", "from_word", "words").agg(F.count("*").alias("times"))
     parts = (times.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("from_word", "words", "times"))).alias("_parts"))
-             .join(plan.documents, "row").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_parts"))
-    joined = docs.join(parts, docs["doc_id"].eqNullSafe(parts["_id"]) & (F.xxhash64(docs["text"]) == parts["_hash"]))
+             .join(plan.documents, "row").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"), "_parts"))
     schema, names = docs.schema, docs.columns
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    if plan.documents.where("copies > 1 and size > 0").limit(1).count():
+        hashed = hashed.dropDuplicates(["doc_id", "_text_hash", "source"])
+    joined = hashed.join(parts, hashed["doc_id"].eqNullSafe(parts["_id"]) & (hashed["_text_hash"] == parts["_hash"])
+                         & hashed["source"].eqNullSafe(parts["_source"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,4 +224,4 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **opt
                     columns["n_chars"] = pa.array(map(len, texts), pa.int64()).cast(out.column("n_chars").type)
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return joined.select(*(docs[c] for c in names), "_parts").mapInArrow(cut, schema)
+    return joined.select(*(hashed[c] for c in names), "_parts").mapInArrow(cut, schema)

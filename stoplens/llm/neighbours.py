@@ -131,16 +131,18 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_column: str = "
     in double precision; equal distances go to the smaller id. Vectors that are
     null, zero or not finite take no part, and only vectors of the same length
     are compared. Candidates are all other rows; some of the nearest may be
-    missed, as the search is approximate.
+    missed, as the search is approximate. Repeated rows count once; of several
+    vectors with one id, the least is searched for. An empty table gives no rows,
+    and other columns are ignored.
     """
     rows = vectors.select(vectors[id_column].cast("long").alias("vec_id"), queries.alias("asks"),
                           vectors[vector_column].cast("array<double>").alias("vector")).where(usable(F.col("vector")))
     rows = rows.withColumn("dim", F.size("vector"))
     # Only the first ids of equal vectors can be among the nearest; one more, as a query skips itself.
     first = Window.partitionBy("vector").orderBy("vec_id")
-    distinct = (rows.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
-                .groupBy("dim", "vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    asked = rows.where("asks").select("dim", F.col("vec_id").alias("query_id"), "vector")
+    distinct = (rows.withColumn("nth", F.dense_rank().over(first)).where(F.col("nth") <= k + 1)
+                .groupBy("dim", "vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
+    asked = rows.where("asks").groupBy(F.col("vec_id").alias("query_id")).agg(F.min(F.struct("dim", "vector")).alias("of")).select("query_id", "of.*")
     shards = max(1, -(-distinct.count() // SHARD_ROWS))
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
@@ -163,7 +165,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_column: str = "
             for query, vector, near in zip(asked["query_id"][at : at + 256], part, found, strict=True):
                 near = near[near >= 0]
                 far = np.sqrt(((exact[near] - vector) ** 2).sum(1))
-                best = np.argsort(far, kind="stable")[: k + 1]
+                # All vectors as near as the last one count, as their ids decide between them.
+                best = np.flatnonzero(far <= np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)])
                 hits = sorted((far[b], i) for b in best for i in ids[near[b]] if i != query)[:k]
                 out += [(query, i, d) for d, i in hits]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
