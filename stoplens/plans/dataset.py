@@ -439,10 +439,10 @@ def _run(query) -> None:
 
 
 def incremental_stop_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = work_dir(spark, "incremental_stop_log_load")
-    _run(incremental.start_incremental_load(
-        spark, _raw_stream(spark, data_dir), ledger(spark, data_dir), work, fs.join(work, "_checkpoint")))
-    return incremental.loaded_rows(spark, work)
+    table = working_ledger(spark, data_dir, "incremental_stop_log_load")
+    work = fs.join(table.root, "..", "load")
+    _run(incremental.start_incremental_load(_raw_stream(spark, data_dir), table, work, fs.join(work, "_checkpoint")))
+    return incremental.loaded_rows(work, table)
 
 
 def streaming_key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,17 +90,26 @@ class VersionedTable:
         prefix = version.rsplit("/", 1)[-1] + "-"
         return [fs.join(self.root, n) for n in fs.list_children(self.spark, self.root) if n.startswith(prefix)]
 
-    def append(self, df: DataFrame) -> str:
+    def append(self, df: DataFrame, once: str | None = None) -> str:
         """Add rows to the current version, all or none; returns their folder.
 
-        Fails if another version replaced it meanwhile: the rows then have to be appended again.
+        ``once`` names the rows: if some were appended under that name before, to
+        this version or an earlier one, nothing happens. If another version takes
+        the current one's place meanwhile, the rows are added to that one.
         """
         self.create_if_missing()
-        current = self.current_path()
-        target = f"{current}-{len(self._appends(current)) + 1:08d}"
-        self._conform(df).write.mode("errorifexists").parquet(target)
-        if self.current_path() != current:
-            raise TableChanged(f"{self.root} was replaced during an append, which is not part of it")
+        if once:
+            for name in fs.list_children(self.spark, self.root):
+                if f"-{once}-" in name and fs.exists(self.spark, fs.join(self.root, name, "_SUCCESS")):
+                    return fs.join(self.root, name)
+        while True:
+            current = self.current_path()
+            tries = len(self._appends(current)) + 1
+            target = f"{current}-{once}-{tries:08d}" if once else f"{current}-{tries:08d}"
+            self._conform(df).write.mode("errorifexists").option(_MARKER_OPTION, "false").parquet(target)
+            if self.current_path() == current:
+                break
+        fs.write_text_once(self.spark, fs.join(target, "_SUCCESS"), "")
         if self._known:
             self._known.append(target)
         return target

@@ -90,6 +90,8 @@ def test_dedupe_keeps_first_load_and_is_idempotent(spark):
     twice = quality.dedupe_ledger_rows(once)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
     sets = quality.duplicate_stops(doubled).collect()
+    pairs = sorted(map(tuple, quality.copies_of_stops(doubled).collect()))
+    assert pairs == sorted((s.first_id, i) for s in sets for i in s.ids[1:])
     removed = sum(r.copies - 1 for r in sets)
     assert removed == doubled.count() - once.count()
     assert all(r.ids == sorted(r.ids) and r.first_id == r.ids[0] for r in sets)

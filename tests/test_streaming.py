@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stoplens.schema import RAW_TEXT_COLUMNS, REQUEST_SCHEMA
+from stoplens.schema import LEDGER_SCHEMA, RAW_TEXT_COLUMNS, REQUEST_SCHEMA
+from stoplens.sources.tables import VersionedTable
 from stoplens.streaming import incremental, intake, live
 from tests.boundary import boundary_ledger, boundary_requests, form_choices
 from stoplens.operators.prediction import score_requests
@@ -60,6 +61,13 @@ def intake_dir(scratch):
     return folder
 
 
+def _stored(spark, scratch):
+    """The boundary ledger as a table."""
+    table = VersionedTable(spark, os.path.join(scratch, "ledger"), LEDGER_SCHEMA)
+    table.replace(boundary_ledger(spark))
+    return table
+
+
 def _expected_lines():
     seen = {}
     for _, rows in DELIVERIES:
@@ -69,22 +77,57 @@ def _expected_lines():
 
 
 def test_incremental_load_survives_restart_and_skips_redelivery(spark, scratch, intake_dir):
-    ledger = boundary_ledger(spark)
+    ledger = _stored(spark, scratch)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     _land(intake_dir, *DELIVERIES[0])
-    incremental.start_incremental_load(spark, intake.raw_stream(spark, intake_dir), ledger, out, ckpt).awaitTermination()
-    assert incremental.loaded_rows(spark, out).count() == 5
+    incremental.start_incremental_load(intake.raw_stream(spark, intake_dir), ledger, out, ckpt).awaitTermination()
+    assert incremental.loaded_rows(out, ledger).count() == 5
     for name, rows in DELIVERIES[1:]:
         _land(intake_dir, name, rows)
-    incremental.start_incremental_load(spark, intake.raw_stream(spark, intake_dir), ledger, out, ckpt).awaitTermination()
+    incremental.start_incremental_load(intake.raw_stream(spark, intake_dir), ledger, out, ckpt).awaitTermination()
     # A third run with nothing new changes nothing.
-    incremental.start_incremental_load(spark, intake.raw_stream(spark, intake_dir), ledger, out, ckpt).awaitTermination()
-    loaded = incremental.loaded_rows(spark, out).collect()
+    incremental.start_incremental_load(intake.raw_stream(spark, intake_dir), ledger, out, ckpt).awaitTermination()
+    loaded = incremental.loaded_rows(out, ledger).collect()
     assert len(loaded) == len(_expected_lines()) == 11
     ids = [r.id for r in loaded]
     assert len(set(ids)) == len(ids) and min(ids) > 12
     rejected = incremental.rejected_lines(spark, out).collect()
     assert [(r.source_file, r.line_no, r.reject_column) for r in rejected] == [("in/c.csv", 2, "vehicle_number")]
+    assert ledger.read().count() == boundary_ledger(spark).count() + 11
+
+
+def test_batch_replayed_after_a_crash_adds_nothing(spark, scratch, intake_dir):
+    ledger, out = _stored(spark, scratch), os.path.join(scratch, "out")
+    for name, rows in DELIVERIES[:2]:
+        _land(intake_dir, name, rows)
+    run = lambda ckpt: incremental.start_incremental_load(
+        intake.raw_stream(spark, intake_dir, 1), ledger, out, os.path.join(scratch, ckpt)).awaitTermination()
+    write, incremental.write_batch_once = incremental.write_batch_once, _crash_at(incremental.write_batch_once, "loaded_lines")
+    try:
+        with pytest.raises(Exception, match="power cut"):
+            run("ckpt")
+    finally:
+        incremental.write_batch_once = write
+    assert incremental.loaded_rows(out, ledger).count() == 5  # in the ledger, but not yet noted
+    ledger.replace(ledger.read())  # and the ledger is rewritten before the restart
+    run("ckpt")
+    assert incremental.loaded_rows(out, ledger).count() == 9
+
+
+def _crash_at(write, part):
+    def written(spark, df, root, batch_id):
+        if part in root:
+            raise RuntimeError("power cut")
+        return write(spark, df, root, batch_id)
+    return written
+
+
+def test_ranges_tell_loaded_lines(spark):
+    lines = [("a", k) for k in (1, 2, 3, 7, 8, 12)] + [("b", 5)]
+    ranges = incremental.line_ranges(spark.createDataFrame(lines, "source_file string, line_no long"))
+    assert sorted(map(tuple, ranges.collect())) == [("a", 1, 3), ("a", 7, 8), ("a", 12, 12), ("b", 5, 5)]
+    again = spark.createDataFrame([("a", k) for k in range(1, 10)] * 2 + [("c", 1)], "source_file string, line_no long")
+    assert sorted(map(tuple, incremental.new_lines(again, ranges).collect())) == [("a", 4), ("a", 5), ("a", 6), ("a", 9), ("c", 1)]
 
 
 def test_live_metrics_after_restart(spark, scratch, intake_dir):
@@ -195,13 +238,13 @@ def test_csv_stream_load_numbers_lines_and_survives_restart(spark, scratch):
             for r in rows:
                 w.writerow(["" if r[c] is None else r[c] for c in RAW_TEXT_COLUMNS])
 
-    ledger = boundary_ledger(spark)
+    ledger = _stored(spark, scratch)
     out, ckpt = os.path.join(scratch, "csv-out"), os.path.join(scratch, "csv-ckpt")
     land("a.csv", DELIVERIES[0][1])
-    incremental.start_incremental_csv_load(spark, intake.csv_stream(spark, folder), ledger, out, ckpt).awaitTermination()
+    incremental.start_incremental_csv_load(intake.csv_stream(spark, folder), ledger, out, ckpt).awaitTermination()
     land("c.csv", DELIVERIES[3][1])
-    incremental.start_incremental_csv_load(spark, intake.csv_stream(spark, folder), ledger, out, ckpt).awaitTermination()
-    loaded = incremental.loaded_rows(spark, out).collect()
+    incremental.start_incremental_csv_load(intake.csv_stream(spark, folder), ledger, out, ckpt).awaitTermination()
+    loaded = incremental.loaded_rows(out, ledger).collect()
     assert len(loaded) == 5 + 2
     ids = [r.id for r in loaded]
     assert len(set(ids)) == len(ids) and min(ids) > 12

@@ -64,13 +64,21 @@ def test_replacement_never_loses_rows_appended_meanwhile(spark, scratch):
     assert sorted(r.id for r in loading.read().collect()) == [2, 3]
 
 
-def test_append_to_a_replaced_version_fails(spark, scratch):
+def test_append_moves_to_the_version_that_took_over(spark, scratch):
     table, other = (VersionedTable(spark, f"{scratch}/t", SCHEMA) for _ in range(2))
     table.append(spark.createDataFrame([(1, "a")], SCHEMA))
-    current = table.current_path()
+    seen = [table.current_path()]
     other.replace(spark.createDataFrame([(2, "b")], SCHEMA))
-    paths = iter([current])
-    table.current_path = lambda: next(paths, None) or VersionedTable.current_path(table)
-    with pytest.raises(TableChanged):
-        table.append(spark.createDataFrame([(3, "c")], SCHEMA))
-    assert [r.id for r in other.read().collect()] == [2]
+    # The first look still finds the old version, as if the other job had committed just after it.
+    table.current_path = lambda: seen.pop() if seen else VersionedTable.current_path(table)
+    table.append(spark.createDataFrame([(3, "c")], SCHEMA))
+    assert sorted(r.id for r in other.read().collect()) == [2, 3]
+
+
+def test_named_rows_are_appended_once(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", SCHEMA)
+    for name in ("batch1", "batch1", "batch11", "batch1"):
+        table.append(spark.createDataFrame([(1, name)], SCHEMA), once=name)
+    table.replace(table.read())
+    table.append(spark.createDataFrame([(1, "again")], SCHEMA), once="batch1")
+    assert sorted(r.name for r in table.read().collect()) == ["batch1", "batch11"]
