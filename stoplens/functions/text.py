@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def fold_text(c: Column | str) -> Column:
     """Lower-cased text without leading or trailing Unicode white space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, _OUTER_SPACE, ""))
+    return F.lower(F.regexp_replace(c, OUTER_SPACE, ""))
 
 
 def twelve_hour_time(stop_time: Column | str) -> Column:

@@ -1,11 +1,12 @@
-"""Accountability to the public: search disparity by race, and a release without drivers' details."""
+"""Accountability to the public: who is searched, what searches find, and a release without drivers' details."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplens.functions import count_true, fold_text, hour_of
+from stoplens.functions import count_true, fold_text, hour_of, pct
+from stoplens.functions.text import OUTER_SPACE
 from stoplens.operators.reports import age_band, night_or_day
 
 # What makes stops alike, whatever the driver's race.
@@ -73,3 +74,25 @@ def public_stop_release(ledger: DataFrame, k: int = 5) -> DataFrame:
     for name in RECOGNISABLE:
         same = same & stops[name].eqNullSafe(released[name])
     return stops.join(released, same, "left_semi").drop("vehicle_number")
+
+
+def search_type_yield(ledger: DataFrame) -> DataFrame:
+    """How often each type of search comes with drugs or an arrest.
+
+    ``search_type`` may list several types between commas: the search counts
+    once for each different one, and as 'None' if it names none.
+    """
+    named = F.array_distinct(F.filter(
+        F.transform(F.split("search_type", ","), lambda t: F.regexp_replace(t, OUTER_SPACE, "")), lambda t: t != ""))
+    types = F.when(F.size(named) > 0, named).otherwise(F.array(F.lit("None")))
+    return (
+        ledger.where(F.col("search_conducted"))
+        .groupBy("search_type")
+        .agg(F.count(F.lit(1)).alias("_n"), count_true("drugs_related_stop").alias("_drugs"), count_true("is_arrested").alias("_arrests"))
+        .select(F.explode(types).alias("search_type"), "_n", "_drugs", "_arrests")
+        .groupBy("search_type")
+        .agg(F.sum("_n").alias("searches"), F.sum("_drugs").alias("drug_finds"), F.sum("_arrests").alias("arrests"))
+        .withColumn("drug_rate", pct(F.col("drug_finds"), F.col("searches")))
+        .withColumn("arrest_rate", pct(F.col("arrests"), F.col("searches")))
+        .orderBy(F.desc("drug_rate"), "search_type")
+    )

@@ -1,11 +1,13 @@
-"""Per-vehicle views of the ledger: a profile row and stop-to-stop intervals."""
+"""Per-vehicle views of the ledger: a profile row, stop-to-stop intervals and repeated violations."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stoplens.functions import count_true
+from stoplens.functions import count_true, fold_text
 from stoplens.session import checkpoint_root
 
 
@@ -102,3 +104,30 @@ def vehicle_stop_intervals(ledger: DataFrame, partitions: int | None = None) ->
         (F.coalesce("_before", F.lit(0)) + F.col("_k")).cast("long").alias("stop_index"),
         F.datediff("stop_date", F.coalesce("_prev", "_prev_last")).alias("days_since_previous"),
     )
+
+
+def repeat_stops_by_outcome(ledger: DataFrame, days: int = 365, last_day: datetime.date | None = None) -> DataFrame:
+    """How often a vehicle is stopped again for the same violation within ``days``, by the earlier stop's outcome.
+
+    Only stops at least ``days`` before ``last_day`` (by default the latest
+    stop's) count, as later ones can't have been followed for so long. Plates
+    that differ only in case or outer white space are one vehicle. Stops of one
+    day don't repeat each other, so neither does a stop that was loaded twice.
+    """
+    end = F.lit(last_day) if last_day else ledger.agg(F.max("stop_date")).scalar()
+    vehicle = fold_text("vehicle_number")
+    # One row per vehicle, violation, day and outcome: a plate that is stopped all the time stays small.
+    counts = (
+        ledger.where(F.col("violation").isNotNull() & ~vehicle.isin("", "unregistered") & (F.col("stop_date") <= end))
+        .groupBy(vehicle.alias("_vehicle"), "violation", F.unix_date("stop_date").alias("_day"), "stop_outcome")
+        .agg(F.count(F.lit(1)).alias("_stops"))
+    )
+    after = Window.partitionBy("_vehicle", "violation").orderBy("_day").rangeBetween(1, days)
+    return (
+        counts.withColumn("_again", F.max("_day").over(after).isNotNull())
+        .where(F.col("_day") <= F.unix_date(end) - days)
+        .groupBy("violation", "stop_outcome")
+        .agg(F.sum("_stops").alias("stops"), F.sum(F.when(F.col("_again"), F.col("_stops")).otherwise(0)).alias("repeated"))
+        .withColumn("repeat_share", F.col("repeated") / F.col("stops"))
+        .orderBy("violation", F.col("stop_outcome").asc_nulls_first())
+    )

@@ -320,6 +320,14 @@ def publish_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_insight_reports(spark, ledger(spark, data_dir), out)
 
 
+def search_type_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accountability.search_type_yield(ledger(spark, data_dir))
+
+
+def repeat_stops_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vehicles.repeat_stops_by_outcome(ledger(spark, data_dir))
+
+
 def monthly_stop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of monthly stops; logs the tested year's error beside that of the year-earlier counts."""
     rows, errors = forecast.monthly_stop_forecast(ledger(spark, data_dir))

@@ -42,3 +42,22 @@ def test_release_needs_k_vehicles(stops, k):
         plates[tuple(r[c] for c in accountability.RECOGNISABLE)].add(r.plate)
     wanted = sum(len(plates[tuple(r[c] for c in accountability.RECOGNISABLE)] - {None}) >= k for r in rows)
     assert accountability.public_stop_release(ledger, k).count() == wanted
+
+
+def test_search_types_and_repeated_stops(spark):
+    import datetime
+
+    from stoplens.operators.accountability import search_type_yield
+    from stoplens.operators.vehicles import repeat_stops_by_outcome
+
+    # Made-up searches and stops.
+    searches = [(True, "Frisk, Consent", True, False), (True, "Consent ,Frisk,,Consent", False, True), (True, " , ", True, True), (False, "Frisk", True, True)]
+    table = spark.createDataFrame(searches, "search_conducted boolean, search_type string, drugs_related_stop boolean, is_arrested boolean")
+    assert [tuple(r) for r in search_type_yield(table).collect()] == [
+        ("None", 1, 1, 1, 100.0, 100.0), ("Consent", 2, 1, 1, 50.0, 50.0), ("Frisk", 2, 1, 1, 50.0, 50.0)]
+    day = lambda n: datetime.date(2020, 1, 1) + datetime.timedelta(n)
+    stops = [("A1", "DUI", "Warning", day(0)), ("a1 ", "DUI", None, day(365)), ("A1", "DUI", "Arrest", day(731)), ("B", "DUI", "Warning", day(5)),
+             ("B", "DUI", "Warning", day(5)), ("Unregistered", "DUI", "Warning", day(1)), (None, "DUI", "Warning", day(1)), ("B", "Signal", "Warning", day(9))]
+    table = spark.createDataFrame(stops, "vehicle_number string, violation string, stop_outcome string, stop_date date")
+    assert [tuple(r) for r in repeat_stops_by_outcome(table).collect()] == [
+        ("DUI", None, 1, 0, 0.0), ("DUI", "Warning", 3, 1, 1 / 3), ("Signal", "Warning", 1, 0, 0.0)]
