@@ -34,6 +34,9 @@ OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 8192
 FLUSH_WORDS = 1_000_000
+# Steps of training start at rate / sqrt(EASE) and get shorter with every change.
+RATE = 0.3
+EASE = 10.0
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -66,6 +69,33 @@ def class_size(words: int) -> int:
     return size
 
 
+class Steps:
+    """How far to move each weight when learning: the less, the more it was moved before.
+
+    This keeps large batches stable, which cost far less a word than small ones.
+    Each word's context weights share one step size.
+    """
+
+    def __init__(self, network: WindowNetwork, rate: float):
+        self.rate = rate
+        self.context = np.full(network.context.shape[:2], EASE, np.float32)
+        self.classes = np.full(network.classes.shape, EASE, np.float32)
+        self.members = np.full(network.members.shape, EASE, np.float32)
+
+    def move(self, weights: np.ndarray, moved: np.ndarray, slope: np.ndarray) -> None:
+        moved += slope * slope
+        weights -= self.rate * slope / np.sqrt(moved)
+
+    def move_context(self, k: int, context: np.ndarray, beside: np.ndarray, back: np.ndarray) -> None:
+        """Moves the weights of the words beside the targets at one offset, each word once."""
+        order = np.argsort(beside)
+        words = beside[order]
+        first = np.flatnonzero(np.diff(words, prepend=-1))
+        seen, slope = words[first], np.add.reduceat(back[order], first, 0)
+        self.context[k][seen] += np.einsum("ij,ij->i", slope, slope) / WIDTH
+        context[seen] -= self.rate * slope / np.sqrt(self.context[k][seen])[:, None]
+
+
 @dataclass
 class WindowNetwork:
     """Weights of the network, with the hashes (sorted) and numbers of the words it knows by name.
@@ -118,8 +148,8 @@ class WindowNetwork:
             beside[k] = np.where(inside, words[there], len(self.members))
         return beside
 
-    def predict(self, beside: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
-        """Log-probability of each target word between its neighbours; learns from them if ``rate`` is above 0."""
+    def predict(self, beside: np.ndarray, target: np.ndarray, steps: Steps | None = None) -> np.ndarray:
+        """Log-probability of each target word between its neighbours; learns from them if given ``steps``."""
         n_classes = self.classes.shape[1]
         size = len(self.members) // n_classes
         order = np.argsort(target // size)
@@ -131,28 +161,27 @@ class WindowNetwork:
         scores /= scores.sum(1, keepdims=True)
         rows = np.arange(n)
         found = np.log(scores[rows, of])
-        if rate:
+        if steps:
             scores[rows, of] -= 1
             back = scores @ self.classes.T
-            self.classes -= rate * (hidden.T @ scores)
+            steps.move(self.classes, steps.classes, hidden.T @ scores)
         bounds = np.searchsorted(of, np.arange(n_classes + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             lo, hi = bounds[c], bounds[c + 1]
-            own = self.members[c * size : (c + 1) * size]
+            members = slice(c * size, (c + 1) * size)
+            own = self.members[members]
             within = np.exp(hidden[lo:hi] @ own.T)
             within /= within.sum(1, keepdims=True)
             hit = rows[: hi - lo], target[lo:hi] - c * size
             found[lo:hi] += np.log(within[hit])
-            if rate:
+            if steps:
                 within[hit] -= 1
                 back[lo:hi] += within @ own
-                own -= rate * (within.T @ hidden[lo:hi])
-        if rate:
+                steps.move(own, steps.members[members], within.T @ hidden[lo:hi])
+        if steps and n:
             back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
             for k in range(len(OFFSETS)):
-                seen, at = np.unique(beside[k], return_inverse=True)
-                step = np.stack([np.bincount(at, back[:, j], len(seen)) for j in range(WIDTH)], 1)
-                self.context[k][seen] -= rate * step
+                steps.move_context(k, self.context[k], beside[k], back)
         out = np.empty(n, np.float32)
         out[order] = found
         return out
@@ -168,15 +197,16 @@ def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rounds: int, ra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = network.with_weights([w.copy() for w in network.weights()])
-        random, learned = np.random.default_rng(turn), 0
+        random, learned, steps = np.random.default_rng(turn), 0, Steps(own, rate)
         for batch in batches:
             for _, _, block in text_blocks(batch, "text", lower=True):
                 words, owners = own.read(block.word_hashes()), block.owners()
                 masked = targets(block, turn, rounds)
                 random.shuffle(masked)
-                for at in range(0, len(masked), BATCH // 16):
-                    part = masked[at : at + BATCH // 16]
-                    own.predict(own.around(words, owners, part), words[part], rate)
+                size = min(BATCH, max(64, len(masked) // 16))
+                for at in range(0, len(masked), size):
+                    part = masked[at : at + size]
+                    own.predict(own.around(words, owners, part), words[part], steps)
                 learned += len(masked)
         flat = np.concatenate([w.ravel() for w in own.weights()]) * np.float32(learned)
         yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()]), pa.array([learned])], ["weights", "n"])
@@ -219,7 +249,7 @@ def _start(counts: DataFrame) -> tuple[WindowNetwork, float]:
     return WindowNetwork.start(words.view(np.uint64), often, rare), min(1.0, buckets / max(1, sums["words"].sum()))
 
 
-def train(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate: float = 0.01) -> MaskedModel:
+def train(docs: DataFrame, text_column: str = "text", rounds: int = ROUNDS, rate: float = RATE) -> MaskedModel:
     """A model trained on all texts. Its network has weights for every word that is common enough."""
     bound_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)

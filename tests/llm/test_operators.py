@@ -178,6 +178,31 @@ def test_linked_texts_are_one_component(spark):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), h) for s, h in zip(sets, head, strict=True)]
 
 
+def test_scores_match_a_plain_softmax(spark):
+    random_ = random.Random(9)
+    texts = [" ".join(f"w{min(random_.randrange(90), random_.randrange(90))}" for _ in range(50)) for _ in range(60)]
+    texts += [" ".join(f"rare{random_.randrange(9000)}" for _ in range(200)) for _ in range(40)]
+    model = masked_lm.train(frame(spark, texts), rounds=1)
+    net, often = model.network, {r.word: r.n for r in model.counts.collect()}
+    (_, _, block), = text_blocks(pa.RecordBatch.from_pydict({"text": texts}), "text", lower=True)
+    hashes, size = block.word_hashes(), len(net.members) // net.classes.shape[1]
+    got = {r.doc_id: r.log_prob for r in masked_lm.score(frame(spark, texts), model).collect()}
+    for doc in (0, 7, 61):
+        own, total = hashes[block.first[doc] : block.first[doc + 1]], 0.0
+        words = net.read(own)
+        for at, word in enumerate(words):
+            beside = [words[at + off] if 0 <= at + off < len(words) else len(net.members) for off in masked_lm.OFFSETS]
+            hidden = np.append(np.tanh(sum(net.context[k][b].astype(float) for k, b in enumerate(beside))), 1.0)
+            within = np.exp(net.members @ hidden).reshape(-1, size)
+            classes = np.exp(hidden @ net.classes)
+            every = (classes / classes.sum())[:, None] * within / within.sum(1, keepdims=True)
+            assert every.sum() == pytest.approx(1)
+            total += np.log(every.ravel()[word])
+            if word >= len(net.hashes):
+                total += np.log(often[int(own[at : at + 1].view(np.int64)[0])] / net.rare[word - len(net.hashes)])
+        assert got[doc] == pytest.approx(total, rel=1e-4)
+
+
 def test_words_in_order_score_above_shuffled_ones(spark):
     random_ = random.Random(5)
     texts = [" ".join(f"w{(start + k) % 12}" for k in range(60)) for start in (random_.randrange(12) for _ in range(300))]
