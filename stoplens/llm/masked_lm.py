@@ -87,13 +87,16 @@ class Steps:
         weights -= self.rate * slope / np.sqrt(moved)
 
     def move_context(self, k: int, context: np.ndarray, beside: np.ndarray, back: np.ndarray) -> None:
-        """Moves the weights of the words beside the targets at one offset, each word once."""
-        order = np.argsort(beside)
-        words = beside[order]
-        first = np.flatnonzero(np.diff(words, prepend=-1))
-        seen, slope = words[first], np.add.reduceat(back[order], first, 0)
-        self.context[k][seen] += np.einsum("ij,ij->i", slope, slope) / WIDTH
-        context[seen] -= self.rate * slope / np.sqrt(self.context[k][seen])[:, None]
+        """Moves the weights of the words beside the targets at one offset, each word once.
+
+        ``back`` has a row for each weight and a column for each target.
+        """
+        seen, at = np.unique(beside, return_inverse=True)
+        slope = np.stack([np.bincount(at, of, len(seen)) for of in back], 1).astype(np.float32)
+        moved = self.context[k].take(seen) + np.einsum("ij,ij->i", slope, slope) / WIDTH
+        self.context[k][seen] = moved
+        slope *= (self.rate / np.sqrt(moved))[:, None]
+        context[seen] = context.take(seen, 0) - slope
 
 
 @dataclass
@@ -153,15 +156,16 @@ class WindowNetwork:
         n_classes = self.classes.shape[1]
         size = len(self.members) // n_classes
         order = np.argsort(target // size)
-        beside, target = beside[:, order], target[order]
+        beside, target = beside.take(order, 1), target.take(order)
         n, of = len(target), target // size
         hidden = np.ones((n, WIDTH + 1), np.float32)
-        hidden[:, :-1] = np.tanh(sum(self.context[k][beside[k]] for k in range(len(OFFSETS))))
+        hidden[:, :-1] = np.tanh(sum(self.context[k].take(beside[k], 0) for k in range(len(OFFSETS))))
         scores = np.exp(hidden @ self.classes)
-        scores /= scores.sum(1, keepdims=True)
+        total = scores.sum(1)
         rows = np.arange(n)
-        found = np.log(scores[rows, of])
+        found = np.log(scores[rows, of] / total)
         if steps:
+            scores /= total[:, None]
             scores[rows, of] -= 1
             back = scores @ self.classes.T
             steps.move(self.classes, steps.classes, hidden.T @ scores)
@@ -171,15 +175,16 @@ class WindowNetwork:
             members = slice(c * size, (c + 1) * size)
             own = self.members[members]
             within = np.exp(hidden[lo:hi] @ own.T)
-            within /= within.sum(1, keepdims=True)
+            total = within.sum(1)
             hit = rows[: hi - lo], target[lo:hi] - c * size
-            found[lo:hi] += np.log(within[hit])
+            found[lo:hi] += np.log(within[hit] / total)
             if steps:
+                within /= total[:, None]
                 within[hit] -= 1
                 back[lo:hi] += within @ own
                 steps.move(own, steps.members[members], within.T @ hidden[lo:hi])
         if steps and n:
-            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            back = np.ascontiguousarray((back[:, :-1] * (1 - hidden[:, :-1] ** 2)).T, np.float64)
             for k in range(len(OFFSETS)):
                 steps.move_context(k, self.context[k], beside[k], back)
         out = np.empty(n, np.float32)
