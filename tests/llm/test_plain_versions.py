@@ -1,13 +1,14 @@
-"""Token ids and quality verdicts against plain versions, on texts made up for the tests."""
+"""Token ids, chat digests and quality verdicts against plain versions, on texts made up for the tests."""
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
 
 import tiktoken
 
-from stoplens.llm import byte_bpe, repetition
+from stoplens.llm import byte_bpe, chat, repetition
 
 
 def test_ids_equal_those_of_whole_texts(spark):
@@ -36,3 +37,20 @@ def test_verdicts_of_varied_and_repeated_texts(spark):
     assert {name: (r.n_symbols, r.n_repeat_words, r.base_failed, r.kept) for name, r in got.items()} == {
         "varied": (0, 0, False, True), "symbols": (8, 0, False, True), "short": (0, 0, True, False),
         "twice": (0, 100, True, False), "just enough": (0, 0, False, True)}
+
+
+def test_chat_digests_of_made_up_turns(spark):
+    # Turns made up of the template's own control strings and its escape character.
+    random_ = random.Random(7)
+    parts = ["</s>", "[INST]", " [/INST]", "<<SYS>>", "\\", "\n", " ", "ok", "é😀", "[SAYS]", ""]
+    chats = {k: [(role, "".join(random_.choices(parts, k=random_.randrange(8)))) for role in ["user", "assistant"] * random_.randrange(1, 5)]
+             for k in range(60)}
+    rows = [(k, at, role, text or None) for k, turns in chats.items() for at, (role, text) in enumerate(turns)]
+    random_.shuffle(rows)
+    got = {r.conv_id: r for r in chat.chat_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert len(got) == len(chats)
+    for k, turns in chats.items():
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (got[k].n_turns, got[k].turns_sha256) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (got[k].loss_chars, got[k].loss_sha256) == (len(learned), sha(learned))
