@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stoplens.functions import count_true, hour_of
 from stoplens.operators.reports import age_band, part_of_day
+from stoplens.session import checkpoint_root
 
 
 def unusual_stop_days(ledger: DataFrame, window: int = 28, threshold: int = 3) -> DataFrame:
@@ -42,16 +43,38 @@ def _conditions() -> Column:
     return F.array_sort(F.array_compact(F.array(*(F.concat(F.lit(f"{c}="), value) for c, value in known.items()))))
 
 
-def _up_to_three(all_of: Column) -> Column:
-    """Every choice of none to three elements, in order."""
-    def longer(chosen: Column) -> Column:
-        return F.transform(F.filter(all_of, lambda c: F.coalesce(c > F.element_at(chosen, -1), F.lit(False))),
-                           lambda c: F.concat(chosen, F.array(c)))
+def _counted(kinds: DataFrame, chosen: Column, enough: Column) -> DataFrame:
+    """Stops and arrests for each of the ``chosen`` lists of conditions that holds for ``enough`` stops."""
+    return kinds.select(F.explode(chosen).alias("conditions"), "stops", "arrests").groupBy("conditions").agg(
+        *(F.sum(c).cast("decimal(18,0)").alias(c) for c in ("stops", "arrests"))).where(F.col("stops") >= enough)
 
-    one = F.transform(all_of, lambda c: F.array(c))
-    two = F.flatten(F.transform(one, longer))
-    three = F.flatten(F.transform(two, longer))
-    return F.concat(F.array(F.array().cast("array<string>")), one, two, three)
+
+def _frequent_patterns(kinds: DataFrame, percent: int) -> DataFrame:
+    """Every choice of none to three conditions that at least ``percent`` of the stops meet.
+
+    Longer choices are formed only from frequent shorter ones. At most 100 / percent
+    values of a column are frequent, so there are few of these, whatever the data.
+    """
+    total = kinds.agg(F.coalesce(F.sum("stops"), F.lit(0))).first()[0]
+    enough = F.lit(total * percent).cast("decimal(20,0)") / 100
+    none = _counted(kinds, F.array(F.array().cast("array<string>")), enough)
+    one = _counted(kinds, F.transform("all_of", lambda c: F.array(c)), enough)
+    known = F.lit([r.conditions[0] for r in one.collect()]).cast("array<string>")
+    kinds = kinds.withColumn("all_of", F.array_sort(F.array_intersect("all_of", known)))
+    two = _counted(kinds, F.flatten(F.transform("all_of", lambda c: F.transform(
+        F.filter("all_of", lambda d: d > c), lambda d: F.array(c, d)))), enough)
+    # For each condition, the later ones that it is frequently met with.
+    beside: dict[str, list[str]] = {}
+    for pair in two.collect():
+        beside.setdefault(pair.conditions[0], []).append(pair.conditions[1])
+    partners = F.create_map(*(F.lit(x) for entry in beside.items() for x in entry)).cast("map<string,array<string>>")
+
+    def both(c: Column) -> Column:
+        return F.array_intersect("all_of", F.coalesce(partners[c], F.array().cast("array<string>")))
+
+    three = _counted(kinds, F.flatten(F.transform("all_of", lambda c: F.flatten(F.transform(
+        both(c), lambda d: F.transform(F.array_intersect(both(c), both(d)), lambda e: F.array(c, d, e)))))), enough)
+    return none.union(one).union(two).union(three)
 
 
 def arrest_patterns(ledger: DataFrame, percent: int = 1, lift: int = 2) -> DataFrame:
@@ -61,12 +84,10 @@ def arrest_patterns(ledger: DataFrame, percent: int = 1, lift: int = 2) -> DataF
     conditions raises the share of arrests. Stops are first counted by all their
     conditions, so the choices are made once per kind of stop, not per stop.
     """
+    checkpoint_root(ledger.sparkSession)
     kinds = ledger.groupBy(_conditions().alias("all_of")).agg(
-        F.count(F.lit(1)).alias("stops"), count_true("is_arrested").alias("arrests"))
-    found = kinds.select(F.explode(_up_to_three(F.col("all_of"))).alias("conditions"), "stops", "arrests").groupBy(
-        "conditions").agg(*(F.sum(c).cast("decimal(18,0)").alias(c) for c in ("stops", "arrests")))
-    # At most 100 / percent patterns of the same columns are frequent, so few rows are left here.
-    frequent = found.where(F.col("stops") * 100 >= ledger.agg(F.count(F.lit(1))).scalar() * percent)
+        F.count(F.lit(1)).alias("stops"), count_true("is_arrested").alias("arrests")).checkpoint()
+    frequent = _frequent_patterns(kinds, percent)
     # Each is compared with those that have one condition less, and with the one that has none: all stops.
     wider = F.array_distinct(F.concat(
         F.array(F.array().cast("array<string>")),

@@ -26,6 +26,7 @@ from stoplens.operators import (
     quality,
     reports,
     sequence,
+    staffing,
     steps,
     vehicles,
 )
@@ -35,7 +36,7 @@ from stoplens.schema import LEDGER_SCHEMA
 from stoplens.session import work_dir
 from stoplens.sources import fs
 from stoplens.sources.tables import VersionedTable, read_table, write_result
-from stoplens.streaming import incremental, intake, live
+from stoplens.streaming import alerts, incremental, intake, live
 
 log = logging.getLogger(__name__)
 
@@ -354,6 +355,10 @@ def vehicle_stop_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.vehicle_stop_intervals(ledger(spark, data_dir))
 
 
+def checkpoint_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing.checkpoint_peak_load(raw_log(spark, data_dir))
+
+
 # Estimates.
 
 
@@ -490,3 +495,9 @@ def closed_day_counts_by_allowance(spark: SparkSession, data_dir: str, allowance
     _run(live.start_closed_day_counts(
         spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint"), allowance_days))
     return live.closed_day_totals(spark, work)
+
+
+def streaming_repeat_drug_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "streaming_repeat_drug_alerts")
+    _run(alerts.start_repeat_drug_alerts(spark, _raw_stream(spark, data_dir), work, fs.join(work, "_checkpoint")))
+    return alerts.repeat_drug_alerts(spark, work)

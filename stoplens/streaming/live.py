@@ -8,9 +8,10 @@ result. Lines are the deduplicated, accepted lines of ``intake``.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -153,16 +154,28 @@ def scored_requests(spark: SparkSession, out_root: str) -> DataFrame:
 LATE_ALLOWANCE_DAYS = 7
 
 
+def _newest_landing(days: DataFrame) -> datetime.date | None:
+    """The last day on which a file landed, of those counted in ``days``."""
+    return days.agg(F.max("landed")).first()[0]
+
+
+def _closed(newest: datetime.date | None, allowance_days: int) -> Column:
+    """Whether the file that landed last closes the row's day."""
+    late = F.datediff(F.lit(newest).cast("date"), "stop_date") > allowance_days
+    return F.coalesce(late, F.lit(False))
+
+
 def start_closed_day_counts(spark: SparkSession, raw_lines: DataFrame, out_root: str, checkpoint: str,
                             allowance_days: int = LATE_ALLOWANCE_DAYS,
                             available_now: bool = True) -> StreamingQuery:
     """Daily counts per country, written once, when the day is closed.
 
     A day closes when a file lands more than ``allowance_days`` after it. Lines
-    that land later than that are dropped and counted, as are those without a
-    date. Only landing times close days, so a stop dated in the future by
+    that land later than that, or are read after their day was closed, are
+    dropped and counted, as are those without a date. Only landing times close days, so a stop dated in the future by
     mistake closes nothing. The state holds one row per (country, day).
     """
+    running_root = fs.join(out_root, RUNNING_DAYS)
     landed = utc_day("file_time")
     fits = F.col("reject_column").isNull()
     on_time = fits & (F.datediff(landed, "stop_date") <= allowance_days)
@@ -179,12 +192,15 @@ def start_closed_day_counts(spark: SparkSession, raw_lines: DataFrame, out_root:
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, batch, fs.join(out_root, RUNNING_DAYS), batch_id)
-        days = latest_batch(spark, fs.join(out_root, RUNNING_DAYS), RUNNING_SCHEMA)
-        newest = F.lit(days.agg(F.max("landed")).first()[0]).cast("date")
-        written = closed_day_counts(spark, out_root).select("stop_date").distinct()
-        closed = days.where(F.datediff(newest, "stop_date") > allowance_days).join(written, "stop_date", "left_anti")
-        write_batch_once(spark, closed.select(*DAY_COUNTRY_SCHEMA.names), out_root, batch_id)
+        batch = batch.persist()
+        try:
+            before, now = _newest_landing(latest_batch(spark, running_root, RUNNING_SCHEMA)), _newest_landing(batch)
+            closing = _closed(now, allowance_days) & ~_closed(before, allowance_days)
+            write_batch_once(spark, batch.where(closing).select(*DAY_COUNTRY_SCHEMA.names), out_root, batch_id)
+            # Last: until then, a replayed batch still finds the landing day of the one before it.
+            write_batch_once(spark, batch, running_root, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(counts, sink, checkpoint, "complete", available_now)
 
@@ -200,7 +216,13 @@ def closed_day_totals(spark: SparkSession, out_root: str) -> DataFrame:
         *(F.sum(c).alias(c) for c in ("stops", "arrests", "drug_stops")))
 
 
-def late_line_count(spark: SparkSession, out_root: str) -> int:
-    """Lines dropped so far because their day was closed or they have no date."""
+def late_line_count(spark: SparkSession, out_root: str, allowance_days: int = LATE_ALLOWANCE_DAYS) -> int:
+    """Lines dropped so far because their day was closed or they have no date.
+
+    These are the lines of closed days, less those counted when the days were closed.
+    """
     days = latest_batch(spark, fs.join(out_root, RUNNING_DAYS), RUNNING_SCHEMA)
-    return days.where(F.col("stop_date").isNull()).agg(F.coalesce(F.sum("stops"), F.lit(0))).first()[0]
+    over = F.col("stop_date").isNull() | _closed(_newest_landing(days), allowance_days)
+    lines, kept = (d.agg(F.coalesce(F.sum("stops"), F.lit(0))).first()[0]
+                   for d in (days.where(over), closed_day_counts(spark, out_root)))
+    return lines - kept

@@ -15,7 +15,7 @@ import pytest
 
 from stoplens.schema import LEDGER_SCHEMA, RAW_TEXT_COLUMNS, REQUEST_SCHEMA
 from stoplens.sources.tables import VersionedTable
-from stoplens.streaming import incremental, intake, live
+from stoplens.streaming import alerts, incremental, intake, live
 from tests.boundary import boundary_ledger, boundary_requests, form_choices
 from stoplens.operators.prediction import score_requests
 
@@ -170,6 +170,26 @@ def test_days_close_by_landing_time_and_late_lines_are_counted(spark, scratch, i
     assert deliver("c.parquet", 9, ["2021-03-01", "2021-03-09"]) == [("2021-03-01", 2, 2)]
     assert deliver("d.parquet", 10, ["2021-03-01"]) == [("2021-03-01", 2, 2), ("2021-03-02", 1, 1)]
     assert live.late_line_count(spark, out) == 3
+    # A file that landed in time but is read after its days were closed: one day has counts, the other has none.
+    assert deliver("e.parquet", 3, ["2021-03-02", "2021-02-27"]) == [("2021-03-01", 2, 2), ("2021-03-02", 1, 1)]
+    assert live.late_line_count(spark, out) == 5
+
+
+def test_repeated_drug_stops_raise_one_alert_each_in_any_order(spark, scratch, intake_dir):
+    # Made-up plates and dates; files come in one by one, the job starts anew for each.
+    out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "alerts-ckpt")
+
+    def deliver(name, stops):
+        _land(intake_dir, name, [_line(name, i, T0, day, "Citation", "False", drugs, plate) for i, (day, plate, drugs) in enumerate(stops)])
+        alerts.start_repeat_drug_alerts(spark, intake.raw_stream(spark, intake_dir), out, ckpt).awaitTermination()
+        return sorted((r.source_file[0], r.line_no, str(r.earlier_date)) for r in alerts.repeat_drug_alerts(spark, out).collect())
+
+    first = [("2021-03-01", "P1", "True"), ("2021-03-01", "p1 ", "True"), ("2020-02-29", "P1", "True"), ("2021-01-01", "P1", "False"),
+             ("2021-03-01", "UNREGISTERED", "True"), ("2021-02-01", "unregistered", "True"), (None, "P1", "True")]
+    assert deliver("a.parquet", first) == []
+    late = deliver("b.parquet", [("2020-03-01", "P1", "True"), ("2021-03-01", None, "True")])
+    assert late == [("a", 0, "2020-03-01"), ("a", 1, "2020-03-01"), ("b", 0, "2020-02-29")]
+    assert deliver("c.parquet", [("2021-03-01", "P1", "True")]) == [*late, ("c", 0, "2020-03-01")]
 
 
 def test_request_scoring_stream_equals_batch(spark, scratch):
