@@ -32,7 +32,7 @@ RARE_BUCKETS = 512
 WIDTH = 24
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
-BATCH = 8192
+BATCH = 16384
 FLUSH_WORDS = 1_000_000
 # Steps of training start at rate / sqrt(EASE) and get shorter with every change.
 RATE = 0.3
@@ -43,20 +43,27 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word (by its hash, A to Z in lower case) occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.zeros(0, np.uint64), np.zeros(0)
+        parts, held = [], 0
 
-        def told() -> pa.RecordBatch:
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            words, at = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
+            return words, np.bincount(at, np.concatenate([n for _, n in parts]), len(words))
+
+        def told(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], ["word", "n"])
 
         for batch in batches:
             for _, _, block in text_blocks(batch, "text", lower=True):
-                found, n = np.unique(block.word_hashes(), return_counts=True)
-                words, at = np.unique(np.concatenate([words, found]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([counts, n]), len(words))
-                if len(words) > FLUSH_WORDS:
-                    yield told()
-                    words, counts = words[:0], counts[:0]
-        yield told()
+                parts.append(np.unique(block.word_hashes(), return_counts=True))
+                held += len(parts[-1][0])
+                if held > 2 * FLUSH_WORDS:
+                    parts = [merged()]
+                    held = len(parts[0][0])
+                    if held > FLUSH_WORDS:
+                        yield told(*parts[0])
+                        parts, held = [], 0
+        if parts:
+            yield told(*merged())
 
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -91,7 +98,11 @@ class Steps:
 
         ``back`` has a row for each weight and a column for each target.
         """
-        seen, at = np.unique(beside, return_inverse=True)
+        place = np.zeros(len(context), np.int32)
+        place[beside] = 1
+        seen = np.flatnonzero(place)
+        place[seen] = np.arange(len(seen))
+        at = place.take(beside)
         slope = np.stack([np.bincount(at, of, len(seen)) for of in back], 1).astype(np.float32)
         moved = self.context[k].take(seen) + np.einsum("ij,ij->i", slope, slope) / WIDTH
         self.context[k][seen] = moved
@@ -155,7 +166,7 @@ class WindowNetwork:
         """Log-probability of each target word between its neighbours; learns from them if given ``steps``."""
         n_classes = self.classes.shape[1]
         size = len(self.members) // n_classes
-        order = np.argsort(target // size)
+        order = np.argsort((target // size).astype(np.uint16), kind="stable")
         beside, target = beside.take(order, 1), target.take(order)
         n, of = len(target), target // size
         hidden = np.ones((n, WIDTH + 1), np.float32)
@@ -208,7 +219,7 @@ def _trained(docs: DataFrame, network: WindowNetwork, turn: int, rounds: int, ra
                 words, owners = own.read(block.word_hashes()), block.owners()
                 masked = targets(block, turn, rounds)
                 random.shuffle(masked)
-                size = min(BATCH, max(64, len(masked) // 16))
+                size = min(BATCH, max(64, len(masked) // 8))
                 for at in range(0, len(masked), size):
                     part = masked[at : at + size]
                     own.predict(own.around(words, owners, part), words[part], steps)
@@ -282,8 +293,8 @@ def score(docs: DataFrame, model: MaskedModel, id_column: str = "doc_id", text_c
                 hashes, owners = block.word_hashes(), block.owners()
                 words = network.read(hashes)
                 found = np.zeros(len(words))
-                for k in range(0, len(words), 4 * BATCH):
-                    part = np.arange(k, min(k + 4 * BATCH, len(words)))
+                for k in range(0, len(words), 2 * BATCH):
+                    part = np.arange(k, min(k + 2 * BATCH, len(words)))
                     found[part] = network.predict(network.around(words, owners, part), words[part])
                 rare = np.flatnonzero(words >= len(network.hashes))
                 found[rare] -= np.log(network.rare)[words[rare] - len(network.hashes)]
