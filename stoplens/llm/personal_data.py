@@ -2,8 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers have a form that can be
 checked. Passwords, tokens and keys have none, so several weak labelers vote on
-every string that might be one: its shape, the word before it, how it is
-assigned, how it mixes digits and letters, its length. Expectation-maximisation
+every string that might be one: its shape, lists of known strings, the word before it,
+how it is assigned, how it mixes digits and letters, its length. Expectation-maximisation
 estimates from the votes over the whole corpus how reliable each labeler is, and
 the resulting probabilities train a classifier that decides on each span.
 """
@@ -42,8 +42,15 @@ _WORD = "^[A-Z]?[a-z]+$"
 _IS = rf"(?:{_SECRET_WORDS})\s+(?:is|was)\s+[\"']?$"
 
 _PLAIN_WORDS = "version|page|chapter|figure|table|section|part|line|no|number|year|isbn|doi|order|item|size|model"
-LABELERS = ("shape", "word", "assigned", "mixed", "length")
-FEATURES = ("letters", "runs", "size", "before", "near")
+
+# Words that people often take as passwords, mostly with a few digits after them.
+_COMMON_PASSWORDS = ("password|passwort|qwerty|qwertz|letmein|welcome|admin|dragon|monkey|football|baseball|iloveyou|sunshine|"
+                     "princess|master|shadow|superman|changeme|trustno|default|guest|root")
+# Names of standards, products and the like that have digits.
+_NAMES_WITH_DIGITS = "utf-16|utf-32|iso-8859-1|windows-1252|base64|sha-1|sha-256|sha-512|aes-128|aes-256|x86-64|x86_64|covid-19"
+
+LABELERS = ("shape", "listed", "word", "assigned", "mixed", "length")
+FEATURES = ("letters", "listed", "runs", "size", "before", "near")
 
 
 def _no_spans() -> Column:
@@ -91,12 +98,18 @@ def _runs(hit: Column) -> Column:
     return F.length(F.regexp_replace(hit, "[0-9]+|[^0-9]+", "x"))
 
 
+def _listed_as_secret(hit: Column) -> Column:
+    """Whether the string is listed as a common password (true) or as a harmless name (false); else null."""
+    return F.when(hit.rlike(f"^(?i:{_COMMON_PASSWORDS})[0-9]{{1,6}}$"), True).when(hit.rlike(f"^(?i:{_NAMES_WITH_DIGITS})$"), False)
+
+
 def votes(span: Column) -> dict[str, Column]:
     """Each labeler's opinion of a candidate: true (secret), false, or null for none."""
     hit, before = span["hit"], F.lower(span["before"])
     known = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|sk|pk|xox[abp])[_-][A-Za-z0-9_-]{16,}|(?:[0-9a-f]{2}){8,}|[0-9A-F]{16,}|eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){2})$"
     return {
         "shape": F.when(hit.rlike(rf"^[0-9.-]+$|{_WORD}|\.[a-z]{{2,4}}$"), False).when(hit.rlike(known), True),
+        "listed": _listed_as_secret(hit),
         "word": F.when(before.rlike(rf"(?:{_SECRET_WORDS})[^a-z0-9]*$|{_IS}"), True)
                  .when(before.rlike(rf"\b(?:{_PLAIN_WORDS})[^a-z0-9]*$"), False),
         "assigned": F.when(before.rlike(rf"\w\s*[=:]\s*[\"']?$|{_IS}"), True).when(before.rlike(r"[\w,.]\s$"), False),
@@ -111,6 +124,7 @@ def features(span: Column) -> dict[str, Column]:
     return {
         "letters": F.when(hit.rlike("^[0-9_.-]+$"), "none").when(hit.rlike(_WORD), "word").when(hit.rlike("^[0-9a-f]+$"), "hex")
                     .when(hit.rlike("^[0-9A-Z]+$"), "upper").when(hit.rlike("^[0-9a-z]+$"), "lower").otherwise("mixed"),
+        "listed": F.coalesce(_listed_as_secret(hit).cast("string"), F.lit("no")),
         "runs": F.least(_runs(hit), F.lit(8)).cast("string"),
         "size": F.least(F.floor(F.length(hit) / 4), F.lit(12)).cast("string"),
         "before": F.when(before.rlike(rf"[=:]\s*[\"']?$|{_IS}"), "assigned").when(before.rlike("[\"'(]$"), "quoted").otherwise("text"),

@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from collections import Counter
 
 import tiktoken
+from pyspark.sql import functions as F
 
-from stoplens.llm import byte_bpe, chat, repetition
+from stoplens.llm import byte_bpe, chat, language, personal_data, repetition
 
 
 def test_ids_equal_those_of_whole_texts(spark):
@@ -54,3 +56,44 @@ def test_chat_digests_of_made_up_turns(spark):
         learned = "".join(text for role, text in turns if role == "assistant")
         assert (got[k].n_turns, got[k].turns_sha256) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
         assert (got[k].loss_chars, got[k].loss_sha256) == (len(learned), sha(learned))
+
+
+def test_languages_equal_those_of_plain_distances(spark):
+    # Made-up words of three sets of syllables, some shared.
+    random_ = random.Random(8)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ka"], "cc": ["ñe", "lo", "qui", "os"]}
+    write = lambda lang, n: " ".join("".join(random_.choices(syllables[lang], k=random_.randrange(1, 4))) for _ in range(n))
+    taught = [(k, write(lang, 80), lang) for k, lang in enumerate([*syllables] * 4)]
+    profiles = language.learn_profiles(spark.createDataFrame(taught, "doc_id long, text string, lang string"))
+
+    def grams(text):
+        """Counts of all n-grams of one to three letters, a blank at each end of a word, numbered as the library does."""
+        found = Counter()
+        for word in text.split():
+            found.update(language.letter_grams(word).tolist())
+        return found
+
+    ranks = {}
+    for lang in syllables:
+        total = sum((grams(text) for _, text, of in taught if of == lang), Counter())
+        ranks[lang] = {gram: at for at, gram in enumerate(sorted(total, key=lambda g: (-total[g], g)))}
+
+    def plain(text):
+        """The language with the smallest sum of distances between places; equally frequent n-grams share a place."""
+        found = grams(text)
+        places = {g: sum(n > found[g] for n in found.values()) + (sum(n == found[g] for n in found.values()) - 1) / 2 for g in found}
+        size = language.PROFILE_SIZE
+        apart = {lang: sum(min(abs(rank[g] - at), size) if g in rank else size for g, at in places.items()) for lang, rank in ranks.items()}
+        best = min(apart, key=apart.get)
+        return best, 1 - apart[best] / size / len(found)
+
+    for text in [write(lang, n) for lang in syllables for n in (2, 5, 12)]:
+        lang, score = profiles.nearest(text)
+        assert (lang, round(score, 5)) == (plain(text)[0], round(plain(text)[1], 5))
+
+
+def test_lists_of_known_strings_vote_on_the_string_itself(spark):
+    # Made-up strings.
+    rows = spark.createDataFrame([("letmein42", ""), ("UTF-16", ""), ("k3v9x1q7", ""), ("masterpiece", "")], "hit string, before string")
+    span = F.struct("hit", "before")
+    assert [r[0] for r in rows.select(personal_data.votes(span)["listed"]).collect()] == [True, False, None, None]
