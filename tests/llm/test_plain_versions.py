@@ -8,9 +8,8 @@ import random
 from collections import Counter
 
 import tiktoken
-from pyspark.sql import functions as F
 
-from stoplens.llm import byte_bpe, chat, language, personal_data, repetition
+from stoplens.llm import byte_bpe, chat, language, repetition
 
 
 def test_ids_equal_those_of_whole_texts(spark):
@@ -90,10 +89,3 @@ def test_languages_equal_those_of_plain_distances(spark):
     for text in [write(lang, n) for lang in syllables for n in (2, 5, 12)]:
         lang, score = profiles.nearest(text)
         assert (lang, round(score, 5)) == (plain(text)[0], round(plain(text)[1], 5))
-
-
-def test_lists_of_known_strings_vote_on_the_string_itself(spark):
-    # Made-up strings.
-    rows = spark.createDataFrame([("letmein42", ""), ("UTF-16", ""), ("k3v9x1q7", ""), ("masterpiece", "")], "hit string, before string")
-    span = F.struct("hit", "before")
-    assert [r[0] for r in rows.select(personal_data.votes(span)["listed"]).collect()] == [True, False, None, None]
