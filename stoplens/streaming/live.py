@@ -54,7 +54,8 @@ def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: st
 def _snapshot_sink(spark: SparkSession, out_root: str,
                    shape: Callable[[DataFrame], DataFrame] = lambda d: d) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, shape(batch).coalesce(1), out_root, batch_id)
+        # The finished rows move to one file; with coalesce() one task would also update the state of all partitions.
+        write_batch_once(spark, shape(batch).repartition(1), out_root, batch_id)
     return sink
 
 

@@ -12,6 +12,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stoplens.schema import LEDGER_SCHEMA, RAW_TEXT_COLUMNS, REQUEST_SCHEMA
 from stoplens.sources.tables import VersionedTable
@@ -273,3 +274,11 @@ def test_csv_stream_load_numbers_lines_and_survives_restart(spark, scratch):
     rejected = incremental.rejected_lines(spark, out).collect()
     assert [(os.path.basename(r.source_file), r.line_no, r.reject_column) for r in rejected] == [
         ("c.csv", 2, "vehicle_number")]
+
+
+def test_a_snapshot_is_one_file_made_by_many_tasks(spark, scratch):
+    made = spark.range(0, 80, 1, 8).select(F.spark_partition_id().alias("task"))
+    live._snapshot_sink(spark, scratch)(made, 0)
+    written = live.latest_batch(spark, scratch, made.schema)
+    assert len(written.inputFiles()) == 1
+    assert {r.task for r in written.collect()} == set(range(8))
