@@ -16,6 +16,7 @@ from stoplens.operators.cleaning import loadable_lines
 from stoplens.operators.sequence import numbered_in_order
 from stoplens.schema import DATA_COLUMNS, LEDGER_COLUMNS
 from stoplens.sources import fs
+from stoplens.sources.raw import lines_once
 from stoplens.sources.tables import read_result, write_result
 
 COPIES_AT_ONCE = 100_000
@@ -23,7 +24,7 @@ COPIES_AT_ONCE = 100_000
 
 def delivered_stops(raw: DataFrame) -> DataFrame:
     """The stops that a load of the whole raw log adds: one per file and line, without rejected lines."""
-    return loadable_lines(raw.dropDuplicates(["source_file", "line_no"]))
+    return loadable_lines(lines_once(raw))
 
 
 def _counted(log: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from stoplens.functions import fold_text
 from stoplens.operators.cleaning import loadable_lines
 from stoplens.sources import fs
 from stoplens.sources.batches import read_batches, write_batch_once
+from stoplens.sources.raw import lines_once
 
 ALERT_DAYS = 365
 LINE = ["source_file", "line_no"]
@@ -36,9 +37,9 @@ ALERT_SCHEMA = T.StructType([*STOP_SCHEMA.fields[:-1], T.StructField("earlier_da
 def drug_stops(raw: DataFrame) -> DataFrame:
     """Each drug-related line once that has a date and a vehicle, with the plate's folded form as ``vehicle``."""
     lines = loadable_lines(raw, keep=tuple(LINE)).withColumn("vehicle", fold_text("vehicle_number"))
-    return lines.where(
+    return lines_once(lines.where(
         F.col("drugs_related_stop") & F.col("stop_date").isNotNull() & ~F.col("vehicle").isin("", "unregistered")
-    ).select(*STOP_SCHEMA.names).dropDuplicates(LINE)
+    ).select(*STOP_SCHEMA.names))
 
 
 def repeated_stops(stops: DataFrame, days: int = ALERT_DAYS) -> DataFrame:

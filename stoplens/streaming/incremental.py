@@ -28,7 +28,7 @@ from stoplens.plans.ingest import REJECT_SCHEMA
 from stoplens.schema import LEDGER_COLUMNS
 from stoplens.sources import fs
 from stoplens.sources.batches import committed_folders, read_batches, write_batch_once
-from stoplens.sources.raw import number_lines
+from stoplens.sources.raw import lines_once, number_lines
 from stoplens.sources.tables import VersionedTable
 
 BATCH_STRIDE = 1 << 32
@@ -66,7 +66,7 @@ def line_ranges(lines: DataFrame) -> DataFrame:
 
 def new_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Each line once that is in none of the ``loaded`` ranges."""
-    once = lines.dropDuplicates(["source_file", "line_no"])
+    once = lines_once(lines)
     inside = (once["source_file"] == loaded["source_file"]) & once["line_no"].between(loaded["first_line"], loaded["last_line"])
     return once.join(loaded, inside, "left_anti")
 

@@ -282,3 +282,14 @@ def test_a_snapshot_is_one_file_made_by_many_tasks(spark, scratch):
     written = live.latest_batch(spark, scratch, made.schema)
     assert len(written.inputFiles()) == 1
     assert {r.task for r in written.collect()} == set(range(8))
+
+
+def test_copies_of_lines_meet_before_they_are_looked_for(spark, scratch):
+    _land(scratch, "a.parquet", _file("in/a.csv", T0, 5) + _file("in/a.csv", T0, 3))
+    none_loaded = spark.createDataFrame([], incremental.RANGE_SCHEMA)
+    fresh = incremental.new_lines(spark.read.parquet(scratch), none_loaded)
+    assert sorted(r.line_no for r in fresh.collect()) == [1, 2, 3, 4, 5]
+    # Nothing is sorted or grouped between the scan and the first exchange.
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan.split("FileScan")[0].rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in before_exchange and "Sort" not in before_exchange
