@@ -138,3 +138,16 @@ def test_files_with_different_columns_quotes_and_line_breaks(spark, odd, scratch
     with pytest.raises(ValueError, match="d.csv lacks.*stop_date"):
         load_csv_files(spark, f"{scratch}/*.csv", ledger, rejects)
     assert ledger.read().count() == 10
+
+
+def test_files_with_different_headers_share_one_scan(spark, scratch):
+    # Made-up lines; each file has its own column order.
+    names = ["stop_date", "violation", "vehicle_number"]
+    for k in range(3):
+        header = names[k:] + names[:k]
+        _write_csv(scratch, f"{k}.csv", header, [[f"{c}{k}" for c in header]], "\n")
+    lines = read_stop_csv(spark, scratch)
+    assert sorted(tuple(r[c] for c in names) for r in lines.collect()) == [tuple(f"{c}{k}" for c in names) for k in range(3)]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("] csv") == 2  # the lines, and their number in each block
+    assert ".csv" not in plan
