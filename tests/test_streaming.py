@@ -12,7 +12,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark import TaskContext
 
 from stoplens.schema import LEDGER_SCHEMA, RAW_TEXT_COLUMNS, REQUEST_SCHEMA
 from stoplens.sources.tables import VersionedTable
@@ -277,11 +277,11 @@ def test_csv_stream_load_numbers_lines_and_survives_restart(spark, scratch):
 
 
 def test_a_snapshot_is_one_file_made_by_many_tasks(spark, scratch):
-    made = spark.range(0, 80, 1, 8).select(F.spark_partition_id().alias("task"))
+    made = spark.sparkContext.parallelize(range(8), 8).map(lambda _: (TaskContext.get().taskAttemptId(),)).toDF("task long")
     live._snapshot_sink(spark, scratch)(made, 0)
     written = live.latest_batch(spark, scratch, made.schema)
     assert len(written.inputFiles()) == 1
-    assert {r.task for r in written.collect()} == set(range(8))
+    assert len({r.task for r in written.collect()}) == 8
 
 
 def test_copies_of_lines_meet_before_they_are_looked_for(spark, scratch):
