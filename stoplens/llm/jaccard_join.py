@@ -36,6 +36,8 @@ from stoplens.session import checkpoint_root, release_shuffles
 
 WORDS, PERCENT = 5, 80
 BLOCK_DOCS = 400
+# Small blocks of text keep Python workers small, which stay beside the executor for a while.
+READ_BYTES = 500_000
 ROUNDS = 2
 BROADCAST_ROWS = 1_000_000
 DENSE_DEGREE = 12
@@ -69,7 +71,7 @@ def gram_sets(docs: DataFrame, percent: int, words: int = WORDS, whole: bool = F
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, block in text_blocks(batch, "text", lower=True):
+            for at, to, block in text_blocks(batch, "text", lower=True, size=READ_BYTES):
                 hashed = block.word_hashes()
                 grams = windows(hashed, words)
                 nodes, sizes, sets = [], [], []

@@ -11,14 +11,13 @@ the resulting probabilities train a classifier that decides on each span.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stoplens.session import checkpoint_root
-
 KINDS = ("email", "ip", "card", "phone", "secret")
 
 # Each pattern takes a whole run at once and starts only where one can begin, so
@@ -144,53 +143,54 @@ def _candidates(text: Column) -> Column:
     return F.concat(find_spans(text, _WITH_DIGIT), F.coalesce(announced, _no_spans()))
 
 
-def _weighted(p: Column, of: Column) -> Column:
-    return F.sum(F.when(of, p * F.col("n")).otherwise(0.0))
-
-
 def fit_classifier(docs: DataFrame, text_column: str = "text", rounds: int = 25) -> SecretClassifier:
     """Learn from all texts, without labels, which candidates are secrets.
 
-    The candidates are counted by votes and features in one pass; all that
-    follows works on these counts, whose number is bounded by the categories.
-    Without candidates the classifier accepts nothing.
+    The candidates are counted by votes and features in one pass. All that
+    follows needs only how often each feature's values meet each combination of
+    votes: a few thousand counts at most, however many texts there are. Without
+    candidates the classifier accepts nothing.
     """
-    checkpoint_root(docs.sparkSession)
     span = F.col("span")
     counts = (docs.select(F.explode(_candidates(docs[text_column])).alias("span"))
               .select(*(v.alias(f"vote_{k}") for k, v in votes(span).items()), *(f.alias(k) for k, f in features(span).items()))
-              .groupBy(*(f"vote_{k}" for k in LABELERS), *FEATURES).agg(F.count("*").alias("n")).coalesce(1).checkpoint())
+              .groupBy(*(f"vote_{k}" for k in LABELERS), *FEATURES).agg(F.count("*").alias("n")))
+    voted = F.array(*(f"vote_{k}" for k in LABELERS)).alias("votes")
+    each = F.explode(F.array(*(F.struct(F.lit(k).alias("name"), F.col(k).alias("value")) for k in FEATURES))).alias("f")
+    met = counts.select(voted, "n", each).groupBy("votes", "f.name", "f.value").agg(F.sum("n").alias("n")).collect()
+    if not met:
+        return SecretClassifier(0.0, {}, {})
+    seen: Counter[tuple[bool | None, ...]] = Counter()
+    for r in met:
+        if r["name"] == FEATURES[0]:
+            seen[tuple(r["votes"])] += r["n"]
     share, yes = 0.2, dict.fromkeys(LABELERS, (0.8, 0.2))
 
-    def likely() -> Column:
+    def likely(votes: tuple[bool | None, ...]) -> float:
         """Probability that a candidate with these votes is a secret."""
-        odds = F.lit(math.log(share / (1 - share)))
-        for k, (a, b) in yes.items():
-            vote = F.col(f"vote_{k}")
-            odds = odds + F.when(vote, math.log(a / b)).when(~vote, math.log((1 - a) / (1 - b))).otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+        odds = math.log(share / (1 - share))
+        for vote, (a, b) in zip(votes, yes.values(), strict=True):
+            if vote is not None:
+                odds += math.log(a / b) if vote else math.log((1 - a) / (1 - b))
+        return 1 / (1 + math.exp(-odds))
 
     for _ in range(rounds):
-        p = F.col("p")
-        sums = counts.withColumn("p", likely()).agg(
-            F.sum("n").alias("n"), F.sum(p * F.col("n")).alias("p"), *(
-                _weighted(q, of).alias(f"{k}_{name}_{side}")
-                for k in LABELERS for side, q in (("in", p), ("out", 1 - p))
-                for name, of in (("yes", F.col(f"vote_{k}")), ("all", F.col(f"vote_{k}").isNotNull())))).first()
-        if not sums["n"]:
-            return SecretClassifier(0.0, {}, {})
-        last, share = share, (sums["p"] + 1) / (sums["n"] + 2)
-        yes = {k: tuple((sums[f"{k}_yes_{side}"] + 1) / (sums[f"{k}_all_{side}"] + 2) for side in ("in", "out")) for k in LABELERS}
+        sides = [(v, n * p, n * (1 - p)) for v, n in seen.items() for p in [likely(v)]]
+        last, share = share, (sum(x[1] for x in sides) + 1) / (seen.total() + 2)
+        yes = {k: tuple((sum(x[side] for x in sides if x[0][i]) + 1) / (sum(x[side] for x in sides if x[0][i] is not None) + 2)
+                        for side in (1, 2)) for i, k in enumerate(LABELERS)}
         if abs(last - share) < 1e-6:
             break
 
-    told = (counts.withColumn("p", likely())
-            .select("n", "p", F.explode(F.array(*(F.struct(F.lit(k).alias("name"), F.col(k).alias("value")) for k in FEATURES))).alias("f"))
-            .groupBy("f.name", "f.value").agg(F.sum(F.col("n") * F.col("p")).alias("a"), F.sum(F.col("n") * (1 - F.col("p"))).alias("b"))
-            .collect())
-    inside, outside = (sum(r[x] for r in told if r["name"] == FEATURES[0]) for x in "ab")
-    weights = {(r["name"], r["value"]): math.log((r["a"] + 0.5) / (inside + 1)) - math.log((r["b"] + 0.5) / (outside + 1)) for r in told}
-    return SecretClassifier(math.log((inside + 0.5) / (outside + 0.5)), weights, yes)
+    inside: Counter[tuple[str, str]] = Counter()
+    outside: Counter[tuple[str, str]] = Counter()
+    for r in met:
+        p = likely(tuple(r["votes"]))
+        inside[r["name"], r["value"]] += r["n"] * p
+        outside[r["name"], r["value"]] += r["n"] * (1 - p)
+    a, b = (sum(n for (name, _), n in side.items() if name == FEATURES[0]) for side in (inside, outside))
+    weights = {f: math.log((inside[f] + 0.5) / (a + 1)) - math.log((outside[f] + 0.5) / (b + 1)) for f in inside}
+    return SecretClassifier(math.log((a + 0.5) / (b + 0.5)), weights, yes)
 
 
 def private_spans(text: Column, classifier: SecretClassifier) -> Column:

@@ -58,7 +58,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 class TextBlock:
     """Texts side by side in one byte array; text i is data[bounds[i]:bounds[i + 1]]."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool = False, between: np.ndarray = _SPACE):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool = False, between: np.ndarray = _SPACE,
+                 size: int = BLOCK_BYTES):
+        self.size = size
         self.data = _LOWER[data] if lower else data
         self.bounds = bounds
         inside = ~between[self.data]
@@ -79,7 +81,7 @@ class TextBlock:
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit rolling hash of each span's bytes, equal for equal bytes."""
         if not hasattr(self, "_sums"):
-            size = 1 << max(21, int(len(self.data)).bit_length())
+            size = 1 << max(self.size, len(self.data)).bit_length()
             power, self._back = _powers(size)
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum((self.data + np.uint64(1)) * power[: len(self.data)], out=self._sums[1:])
@@ -107,7 +109,8 @@ def text_blocks(batch: pa.RecordBatch, column: str, lower: bool = False, size: i
                 between: np.ndarray = _SPACE) -> Iterator[tuple[int, int, TextBlock]]:
     """Blocks (from row, to row, texts) of one batch; a null text is empty.
 
-    ``between`` tells for each byte whether it separates words.
+    ``between`` tells for each byte whether it separates words. Reading a block
+    takes about 40 times its ``size``, which only a single longer text exceeds.
     """
     texts = batch.column(column)
     if texts.null_count:
@@ -122,5 +125,5 @@ def text_blocks(batch: pa.RecordBatch, column: str, lower: bool = False, size: i
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         to = min(to, len(texts))
-        yield at, to, TextBlock(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], lower, between)
+        yield at, to, TextBlock(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], lower, between, size)
         at = to

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,36 @@ def test_personal_data_spans(spark):
     assert all(re.fullmatch(r"and then password=\[SECRET\] in \d+ words", t) for t in clean)
 
 
+def test_learning_secrets_takes_one_pass(spark):
+    # Passwords made up for the test, among ordinary numbers.
+    texts = [f"password={random.Random(k).getrandbits(64):016x} on page {k + 123456}" for k in range(40)]
+    spark.sparkContext.setJobGroup("secrets", "learn secrets")
+    learned = personal_data.fit_classifier(frame(spark, texts))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("secrets")
+    spark.sparkContext.setJobGroup("others", "other tests")
+    assert learned.weights and 0 < len(jobs) <= 5
+
+
+def test_sets_of_ngrams_are_made_in_little_memory():
+    class Rows:
+        """Stands in for a table: runs the function on one batch here, where its memory can be measured."""
+
+        columns, dtypes = ["text"], [("text", "string")]
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            batch = pa.RecordBatch.from_pydict({"text": [f"{k} " + f"word {k % 97} and some more " * 80 for k in range(3000)]})
+            return sum(len(found) for found in run(iter([batch])))
+
+    tracemalloc.start()
+    assert jaccard_join.gram_sets(Rows(), 80) == 3000
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40_000_000
+
+
 def test_secrets_with_full_stops_or_without_digits(spark):
     # Keys, tokens and passwords made up for the test, among ordinary words and numbers.
     random_ = random.Random(8)
