@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stoplens.llm.texts import bound_batches
+from stoplens.llm.texts import bound_batches, released
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -99,7 +99,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, text_column: str = "te
     schema = T.StructType([*rest.schema.fields, T.StructField(ids_column, T.ArrayType(T.IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in _slices(batch, text_column):
                 ids = pa.array([vocabulary(ranks).encode(x) for x in part.column(text_column).to_pylist()],
                                pa.list_(pa.int32()))

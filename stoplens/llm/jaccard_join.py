@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplens.llm.components import connected_components
-from stoplens.llm.texts import bound_batches, mix, text_blocks, windows
+from stoplens.llm.texts import bound_batches, mix, released, text_blocks, windows
 from stoplens.session import checkpoint_root, release_shuffles
 
 WORDS, PERCENT = 5, 80
@@ -70,7 +70,7 @@ def gram_sets(docs: DataFrame, percent: int, words: int = WORDS, whole: bool = F
     fields = "".join(f"`{name}` {kind}, " for name, kind in docs.dtypes if name != "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for at, to, block in text_blocks(batch, "text", lower=True, size=READ_BYTES):
                 hashed = block.word_hashes()
                 grams = windows(hashed, words)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stoplens.llm.texts import bound_batches
+from stoplens.llm.texts import bound_batches, released
 
 UNKNOWN = "und"
 PROFILE_SIZE = 2000
@@ -81,7 +81,7 @@ def learn_profiles(labelled: DataFrame, text_column: str = "text", lang_column:
     a language teach nothing. The result has at most ``size`` n-grams for each
     language; more than ``MAX_LANGUAGES`` languages are refused.
     """
-    bound_batches(labelled.sparkSession)
+    bound_batches(labelled.sparkSession, "4m")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -100,7 +100,7 @@ def learn_profiles(labelled: DataFrame, text_column: str = "text", lang_column:
                 n = np.bincount(back, np.concatenate([had, n])).astype(np.int64)
             sums[lang] = grams, n
 
-        for batch in batches:
+        for batch in released(batches):
             waiting: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column("text"), batch.column("lang"), strict=True):
                 parts = waiting.setdefault(lang.as_py(), [])
@@ -134,13 +134,13 @@ def identify(docs: DataFrame, profiles: Profiles, id_column: str = "doc_id", tex
     ``lang_pred`` is ``und`` and ``score`` 0 for a null text and for one
     without letters. Equal distances go to the first language by name.
     """
-    bound_batches(docs.sparkSession)
+    bound_batches(docs.sparkSession, "4m")
     narrow = docs.select(docs[id_column].cast("long").alias("doc_id"), *keep, docs[text_column].alias("text"))
     kept = narrow.drop("text")
     fields = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             found = [profiles.nearest(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([x[0] for x in found], pa.string()),
@@ -156,10 +156,10 @@ def keep_identified(docs: DataFrame, profiles: Profiles, least_score: float = LE
     Texts without letters go, and those that agree with no profile by at least
     ``least_score``, such as texts in a language that nobody labelled.
     """
-    bound_batches(docs.sparkSession)
+    bound_batches(docs.sparkSession, "4m")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             found = (profiles.nearest(text.as_py()) for text in batch.column(text_column))
             yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stoplens.llm.texts import WORD_PATTERN, bound_batches, mix, text_blocks
+from stoplens.llm.texts import WORD_PATTERN, bound_batches, mix, released, text_blocks
 from stoplens.session import checkpoint_root
 
 BLOCK_WORDS = 128
@@ -202,7 +202,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), **opt
                          & hashed["source"].eqNullSafe(parts["_source"]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for at, to, block in text_blocks(batch, "text"):
                 rows, texts = [], []
                 for k, parts in enumerate(batch.column("_parts")[at:to].to_pylist()):

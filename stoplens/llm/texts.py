@@ -37,6 +37,16 @@ def bound_batches(spark: SparkSession, size: str = "16m") -> None:
         spark.conf.set(key, size)
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, giving back to the system after each what Arrow holds but no longer uses.
+
+    A Python worker stays for later tasks, beside an executor that needs the memory.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64, for i below n."""

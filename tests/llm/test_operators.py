@@ -111,6 +111,29 @@ def test_learning_secrets_takes_one_pass(spark):
     assert learned.weights and 0 < len(jobs) <= 5
 
 
+def test_tasks_give_unused_memory_back_after_each_batch(monkeypatch):
+    class Rows:
+        """Stands in for a table: runs the function on three batches here."""
+
+        columns, dtypes = ["text"], [("text", "string")]
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return sum(len(found) for found in run(iter([pa.RecordBatch.from_pydict({"text": ["a b c d e f"]})] * 3)))
+
+    class Pool:
+        times = 0
+
+        def release_unused(self):
+            Pool.times += 1
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    assert jaccard_join.gram_sets(Rows(), 80) == 3
+    assert Pool.times == 3
+
+
 def test_sets_of_ngrams_are_made_in_little_memory():
     class Rows:
         """Stands in for a table: runs the function on one batch here, where its memory can be measured."""
